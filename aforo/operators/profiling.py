@@ -67,7 +67,8 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     y = F.col(y) if isinstance(y, str) else y
     sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
     ok = (F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0)
-    return F.when(ok, sxy / F.sqrt(sxx * syy))
+    # Rounding error can carry a perfect correlation just past 1.
+    return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -125,3 +126,15 @@ def group_counts(df: DataFrame, keys: Sequence[str], col: str, out_col: str = "n
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Distinct values of a column, exactly as stored."""
     return df.select(col).distinct()
+
+
+def whole() -> Window:
+    """A window over a whole table: only for tables of bounded size, such as
+    one row per parameter."""
+    return Window.partitionBy()
+
+
+def rank_rows(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank`` 1..n in the given order (within groups)."""
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(*order)
+    return df.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aforo.functions.parsing import key_to_month, nan_to_null, valid_year_month, year_month_key, year_month_to_date
 from aforo.operators import profiling, reshape, scaling, series
+from aforo.sources import payloads as payloads_src
 from aforo.sources.sinks import publish
 from aforo.sources.tables import output_dir, read_table
 
@@ -279,3 +280,11 @@ def describe_by_group(spark: SparkSession, root: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Per station, Pearson correlation of each pair of measures."""
     return profiling.correlation_matrix(_clean(spark, root), MEASURES, keys=[STATION])
+
+
+def climate_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Landed point-climate payloads as one row per payload and month;
+    bodies that are not valid JSON go to a quarantine table."""
+    payloads = read_table(spark, root, "climate_payloads")
+    publish(payloads_src.invalid_payloads(payloads), output_dir(spark), "climate_payloads_quarantine")
+    return payloads_src.flatten_payloads(payloads)

@@ -27,13 +27,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def output_dir(spark: SparkSession) -> str:
     """Folder for published result tables: the ``spark.aforo.output.dir``
-    setting, else a folder inside the checkpoint folder."""
+    setting, else a folder in the session's warehouse folder (where Spark
+    keeps managed tables)."""
     value = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if value:
         return value.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            f"set {OUTPUT_DIR_SETTING} or spark.checkpoint.dir to a shared folder for result tables"
-        )
-    return f"{base.rstrip('/')}/aforo-tables"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/aforo"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a table that several later passes read (statistics
+    fitted on the driver, then applied): a reliable checkpoint in the shared
+    checkpoint folder, which survives the loss of executors. Without a
+    checkpoint folder the plan is returned as it is and recomputed."""
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if not folder:
+        return df
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

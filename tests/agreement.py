@@ -37,6 +37,16 @@ def _norm(v):
     return v
 
 
+def _plain(v):
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    return v
+
+
 def _key(row):
     return tuple((x is None, str(type(x).__name__) if x is not None else "", str(x)) for x in row)
 
@@ -49,8 +59,8 @@ def compare(spark_df, folder: str, sql: str) -> list[str]:
     if [c.lower() for c in cols] != [c.lower() for c in s_cols]:
         problems.append(f"columns differ: spark {s_cols} duckdb {cols}")
         return problems
-    srows = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
-    drows = sorted((tuple(_norm(v) for v in r) for r in drows), key=_key)
+    srows = [r for _, r in sorted(((_key(tuple(_norm(v) for v in r)), tuple(_plain(v) for v in r)) for r in spark_df.collect()), key=lambda p: p[0])]
+    drows = [r for _, r in sorted(((_key(tuple(_norm(v) for v in r)), tuple(_plain(v) for v in r)) for r in drows), key=lambda p: p[0])]
     if len(srows) != len(drows):
         problems.append(f"row counts differ: spark {len(srows)} duckdb {len(drows)}")
     bad = 0
@@ -69,10 +79,10 @@ def _close(a, b) -> bool:
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
-            if not math.isclose(x, float(y), rel_tol=1e-6, abs_tol=1e-6):
+            if not math.isclose(x, float(y), rel_tol=1e-7, abs_tol=1e-7):
                 return False
         elif isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
-            if not math.isclose(float(x), y, rel_tol=1e-6, abs_tol=1e-6):
+            if not math.isclose(float(x), y, rel_tol=1e-7, abs_tol=1e-7):
                 return False
         elif isinstance(x, tuple) and isinstance(y, tuple):
             if not _close(x, y):

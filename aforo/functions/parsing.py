@@ -30,9 +30,12 @@ def col(c: str | Column) -> Column:
 
 
 def decimal_text(c: str | Column) -> Column:
-    """The number written in ``c`` when it is plain decimal text, else null."""
-    digits = F.regexp_extract(col(c), DECIMAL_TEXT, 1)
-    return F.nullif(digits, F.lit("")).try_cast("double")
+    """The number written in ``c`` when it is plain decimal text, else null.
+
+    One anchored regular-expression test guards Spark's own cast, which
+    trims white space but would also accept NaN, infinity and suffixes."""
+    c = col(c)
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def nan_to_null(c: str | Column) -> Column:

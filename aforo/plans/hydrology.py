@@ -132,12 +132,13 @@ def outlier_ceiling_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_resample(spark: SparkSession, root: str) -> DataFrame:
     """Dense monthly mean level per gauge, null for months without readings."""
-    dense = dense_monthly_levels(river.valid_readings(_raw(spark, root)))
+    readings = river.valid_readings(_raw(spark, root), ["reading_id", STATION, "observed_at", "value"])
+    dense = dense_monthly_levels(readings)
     return dense.select(STATION, month_end("month").alias("month_end"), "level")
 
 
 def build_river_level_series(spark: SparkSession, root: str) -> DataFrame:
-    return level_series(river.basin_readings(_raw(spark, root)))
+    return level_series(river.basin_readings(_raw(spark, root), columns=["reading_id", STATION, "observed_at", "value"]))
 
 
 def river_level_series(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +150,8 @@ def river_level_series(spark: SparkSession, root: str) -> DataFrame:
 def column_extent(spark: SparkSession, root: str) -> DataFrame:
     """Per gauge, first and last observation time and smallest and largest level."""
     spec = {"first_observed": "min:observed_at", "last_observed": "max:observed_at", "min_value": "min:value", "max_value": "max:value"}
-    return profiling.column_extent(river.valid_readings(_raw(spark, root)), spec, keys=[STATION])
+    readings = river.valid_readings(_raw(spark, root), ["reading_id", STATION, "observed_at", "value"])
+    return profiling.column_extent(readings, spec, keys=[STATION])
 
 
 def audit_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +162,7 @@ def audit_dataset(spark: SparkSession, root: str) -> DataFrame:
 def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rows at each cleaning stage of the feed and what each stage removes."""
     raw = _raw(spark, root)
-    valid = river.valid_readings(raw)
+    valid = river.valid_readings(raw, ["reading_id", "lat", "lon", "value"])
     boxed = river.in_box(valid)
     stages = [
         ("raw", raw),
@@ -179,7 +181,7 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def ordered_head(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """The first ``n`` valid readings by observation time, then id."""
-    valid = river.valid_readings(_raw(spark, root)).select("reading_id", STATION, "observed_at", "value")
+    valid = river.valid_readings(_raw(spark, root), ["reading_id", STATION, "observed_at", "value"])
     head = valid.orderBy("observed_at", "reading_id").limit(n)
     rank = F.row_number().over(Window.orderBy("observed_at", "reading_id")).cast("int")
     return head.select(rank.alias("rank"), "reading_id", STATION, "observed_at", "value")
@@ -188,7 +190,7 @@ def ordered_head(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
 def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of valid levels per gauge, from mergeable
     quantile sketches (no gauge's values are ever held together)."""
-    valid = river.valid_readings(_raw(spark, root))
+    valid = river.valid_readings(_raw(spark, root), ["reading_id", STATION, "value"])
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], APPROX_ACCURACY)
     agg = valid.groupBy(STATION).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(STATION, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
@@ -196,7 +198,7 @@ def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def outlier_cap_p99(spark: SparkSession, root: str) -> DataFrame:
     """Cap each gauge's valid readings at its approximate 99th percentile."""
-    valid = river.valid_readings(_raw(spark, root)).select("reading_id", STATION, "value")
+    valid = river.valid_readings(_raw(spark, root), ["reading_id", STATION, "value"])
     p99 = valid.groupBy(STATION).agg(F.percentile_approx("value", 0.99, APPROX_ACCURACY).alias("p99"))
     out = valid.join(p99, STATION, "inner")
     return out.select("reading_id", STATION, "value", "p99", F.least("value", "p99").alias("capped"))

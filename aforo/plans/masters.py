@@ -52,7 +52,8 @@ def climate_layer(clean: DataFrame, stations: DataFrame) -> DataFrame:
 
 def level_layer(raw_readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean valid level per basin and month of observation."""
-    return hydrology.basin_monthly_level(river.valid_readings(raw_readings), stations)
+    readings = river.valid_readings(raw_readings, ["reading_id", STATION, "observed_at", "value"])
+    return hydrology.basin_monthly_level(readings, stations)
 
 
 def ph_layer(lab: DataFrame, stations: DataFrame, parameter: str = PH_PARAMETER) -> DataFrame:
@@ -114,7 +115,8 @@ def build_fused_master(clean: DataFrame, stations: DataFrame, raw_readings: Data
     one dense monthly timeline (first to last month of any layer), gaps
     carried forward then backward."""
     master = climate.build_climate_master(clean, stations).select(BASIN, key_to_month(climate.KEY).alias("month"), "features")
-    levels = basin_levels(hydrology.level_series(river.basin_readings(raw_readings)), stations)
+    readings = river.basin_readings(raw_readings, columns=["reading_id", STATION, "observed_at", "value"])
+    levels = basin_levels(hydrology.level_series(readings), stations)
     quality = basin_quality(lab, stations)
     layers = {
         "features": master,

@@ -43,13 +43,27 @@ def _is_valid() -> F.Column:
     return F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("value").isNotNull() & F.col("observed_at").isNotNull()
 
 
-def valid_readings(raw: DataFrame) -> DataFrame:
-    """One typed row per valid ``reading_id``.
+def one_per_id(df: DataFrame) -> DataFrame:
+    """Keep one row per ``reading_id``.
+
+    The feed repeats a reading only as an exact copy, so distinct rows are
+    distinct ids; a distinct over the selected columns runs as a hash
+    aggregation (partial before the shuffle), where keeping the first row
+    per id would sort. The shuffle spreads by the whole row, evenly however
+    skewed the gauges are.
+    """
+    return df.distinct()
+
+
+def valid_readings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One typed row per valid ``reading_id``, with ``columns`` (default all).
 
     Copies share their validity, so invalid rows are dropped before the
-    de-duplication shuffle, which then moves only valid rows.
+    de-duplication shuffle, which then moves only valid rows of the needed
+    columns.
     """
-    return typed_readings(raw).where(_is_valid()).dropDuplicates(["reading_id"])
+    typed = typed_readings(raw).where(_is_valid())
+    return one_per_id(typed.select(*(columns or TYPED_COLUMNS)))
 
 
 def invalid_readings(raw: DataFrame) -> DataFrame:
@@ -61,7 +75,7 @@ def invalid_readings(raw: DataFrame) -> DataFrame:
         & decimal_text("value").isNotNull()
         & feed_timestamp("observed_at").isNotNull(),
     )
-    return parsed.where(~F.col("_ok")).drop("_ok").dropDuplicates(["reading_id"]).select(*RAW_COLUMNS)
+    return parsed.where(~F.col("_ok")).select(*RAW_COLUMNS).distinct()
 
 
 def in_box(df: DataFrame, lat: str = "lat", lon: str = "lon", box: dict | None = None) -> DataFrame:
@@ -76,11 +90,14 @@ def under_ceiling(df: DataFrame, value: str = "value", ceiling: float = LEVEL_CE
     return df.where(F.col(value) <= ceiling)
 
 
-def basin_readings(raw: DataFrame, box: dict | None = None, ceiling: float = LEVEL_CEILING) -> DataFrame:
+def basin_readings(
+    raw: DataFrame, box: dict | None = None, ceiling: float = LEVEL_CEILING, columns: list[str] | None = None
+) -> DataFrame:
     """Valid readings inside the basin box and at or below the ceiling.
 
     The box and ceiling are applied before de-duplication (copies agree on
     them), so the shuffle moves only rows that survive.
     """
     typed = typed_readings(raw).where(_is_valid())
-    return under_ceiling(in_box(typed, box=box), ceiling=ceiling).dropDuplicates(["reading_id"])
+    kept = under_ceiling(in_box(typed, box=box), ceiling=ceiling)
+    return one_per_id(kept.select(*(columns or TYPED_COLUMNS)))

@@ -52,11 +52,12 @@ def start_monthly_levels(
     pattern: str = "*.parquet",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over the Parquet files landing in ``folder`` whose
-    names match ``pattern``; each batch publishes the complete monthly table
-    under ``out_root``."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+    """Start the stream over the Parquet files landing in ``folder`` (and its
+    subfolders) whose names match ``pattern``; each batch publishes the
+    complete monthly table under ``out_root``."""
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+    schema = spark.read.options(**options).parquet(folder).schema
+    stream = spark.readStream.schema(schema).options(**options).parquet(folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(batch, out_root, TABLE)

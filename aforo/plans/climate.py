@@ -6,10 +6,9 @@ text (``201501``, ``201501.0``, junk, and month 13 for the annual figure),
 NaN for missing values, and exact repeats. Stations link to basins through
 ``stations``.
 
-Per-station windows are partitioned by station, and the de-duplication that
-precedes them shares their shuffle: the table is hash-partitioned once by
-station, and both the distinct step and the window run inside those
-partitions.
+Per-station windows are partitioned by station and run on distinct rows,
+one per station and month, so a window partition is bounded by the
+calendar however often a station's rows were copied.
 """
 
 from __future__ import annotations
@@ -57,9 +56,10 @@ def clean_climate(raw: DataFrame) -> DataFrame:
 
 
 def distinct_climate(clean: DataFrame) -> DataFrame:
-    """Clean rows with identical rows counted once, hash-partitioned by
-    station so a later per-station window needs no further shuffle."""
-    return clean.repartition(STATION).dropDuplicates()
+    """Clean rows with identical rows counted once. The distinct step
+    aggregates partially before its shuffle, so copies collapse where they
+    are read and even a heavily copied station sends one row per task."""
+    return clean.dropDuplicates()
 
 
 def station_series(clean: DataFrame) -> DataFrame:

@@ -160,18 +160,35 @@ def audit_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Rows at each cleaning stage of the feed and what each stage removes."""
+    """Rows at each cleaning stage of the feed and what each stage removes.
+
+    One de-duplication of (id, stage flags) gives every stage after the
+    first, since copies agree on all flags; the raw count is a plain scan.
+    """
     raw = _raw(spark, root)
-    valid = river.valid_readings(raw, ["reading_id", "lat", "lon", "value"])
-    boxed = river.in_box(valid)
-    stages = [
-        ("raw", raw),
-        ("distinct_ids", raw.select("reading_id").distinct()),
-        ("valid", valid),
-        ("in_box", boxed),
-        ("under_ceiling", river.under_ceiling(boxed)),
-    ]
-    return audits.stage_counts(stages)
+    typed = river.typed_readings(raw)
+    valid = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("value").isNotNull() & F.col("observed_at").isNotNull()
+    box = river.BASIN_BOX
+    boxed = valid & F.col("lat").between(box["lat_min"], box["lat_max"]) & F.col("lon").between(box["lon_min"], box["lon_max"])
+    ceiling = boxed & (F.col("value") <= river.LEVEL_CEILING)
+    flags = typed.select("reading_id", valid.alias("v"), boxed.alias("b"), ceiling.alias("c")).distinct()
+    per_id = flags.agg(
+        F.count(F.lit(1)).alias("distinct_ids"),
+        F.count_if("v").alias("valid"),
+        F.count_if("b").alias("in_box"),
+        F.count_if("c").alias("under_ceiling"),
+    )
+    stages = ["distinct_ids", "valid", "in_box", "under_ceiling"]
+    rows = per_id.select(F.inline(F.array(*[F.struct(F.lit(i + 2).alias("step"), F.lit(n).alias("stage"), F.col(n).alias("rows")) for i, n in enumerate(stages)])))
+    raw_rows = raw.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(1).alias("step"), F.lit("raw").alias("stage"), "rows")
+    out = raw_rows.unionByName(rows)
+    prev = F.lag("rows").over(Window.orderBy("step"))
+    return out.select(
+        F.col("step").cast("int").alias("step"),
+        "stage",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.coalesce(prev - F.col("rows"), F.lit(0)).cast("bigint").alias("lost"),
+    )
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:

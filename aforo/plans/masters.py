@@ -167,40 +167,33 @@ def build_enriched_master(
     return out
 
 
-def build_final_table(enriched: DataFrame) -> DataFrame:
+def build_final_table(enriched: DataFrame, keys: tuple[str, ...] = (BASIN, "month")) -> DataFrame:
     """Parse the master's date, impute reservoir volume seasonally where the
     column is present, and scale every numeric column to [0, 1]; map-valued
-    features are scaled per key over the whole table."""
+    features are scaled per key over the whole table. ``keys`` identify a
+    row of the master."""
     out = materialize(enriched.withColumn("month", F.col("month").cast("date")))
     if "reservoir_volume" in out.columns:
         out = impute.seasonal_mean_impute(out, [BASIN], "month", "reservoir_volume")
     out = scaling.minmax_scale_numeric(out, exclude=("year_month",), fill=0.0)
     for m in [f.name for f in out.schema.fields if f.dataType.simpleString().startswith("map<string,double")]:
-        out = scale_map_values(out, m)
+        out = scale_map_values(out, m, list(keys))
     return out
 
 
-def scale_map_values(df: DataFrame, col: str) -> DataFrame:
+def scale_map_values(df: DataFrame, col: str, keys: list[str]) -> DataFrame:
     """Scale each key of a map column to [0, 1] over all rows (nulls as 0).
 
-    Ranges are one group-by per key; the keys of a map column are the
-    columns of a wide table, so their number is small and the ranges are
-    gathered as one literal map."""
-    ranges = df.select(F.explode(col).alias("k", "v")).groupBy("k").agg(
-        F.min(F.coalesce("v", F.lit(0.0))).alias("lo"), F.max(F.coalesce("v", F.lit(0.0))).alias("hi")
+    The entries are exploded, the per-key ranges joined on the entry key,
+    and the maps rebuilt per row (``keys`` identify a row); the number of
+    map keys never matters to the driver."""
+    entries = df.select(*keys, F.explode(col).alias("k", "v")).withColumn("v", F.coalesce("v", F.lit(0.0)))
+    ranges = entries.groupBy("k").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    scaled = entries.join(ranges, "k").select(
+        *keys, "k", F.when(F.col("hi") > F.col("lo"), (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo"))).otherwise(F.lit(0.0)).alias("v")
     )
-    rows = ranges.collect()
-    if not rows:
-        return df
-    lo = F.create_map(*[x for r in rows for x in (F.lit(r["k"]), F.lit(r["lo"]))])
-    hi = F.create_map(*[x for r in rows for x in (F.lit(r["k"]), F.lit(r["hi"]))])
-
-    def scale(k, v):
-        a, b = F.element_at(lo, k), F.element_at(hi, k)
-        x = F.coalesce(v, F.lit(0.0))
-        return F.when(b > a, (x - a) / (b - a)).otherwise(F.lit(0.0))
-
-    return df.withColumn(col, F.transform_values(col, scale))
+    maps = scaled.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias(col))
+    return df.drop(col).join(maps, keys, "left").select(*df.columns)
 
 
 # ------------------------------------------------------------------- queries

@@ -37,6 +37,11 @@ def publish(
     version = _version_id()
     table = f"{root.rstrip('/')}/{name}"
     path = f"{table}/v={version}"
+    if partition_by:
+        # Let adaptive execution size the write tasks per partition value:
+        # hot values (one busy year) are split, sparse ones packed together,
+        # instead of every task writing a small file for every value.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -73,22 +73,38 @@ def monthly_mean(
     return rows.groupBy(*keys, month_start(time_col).alias(month_col)).agg(*aggs)
 
 
-def month_spine(bounds: DataFrame, keys: Sequence[str], lo: str, hi: str, month_col: str = "month") -> DataFrame:
-    """One row per series and month start from ``lo`` to ``hi`` inclusive.
+def gather_months(sparse: DataFrame, keys: Sequence[str], month_col: str = "month") -> DataFrame:
+    """One row per series: its monthly rows as a map month -> values, and its
+    first and last month. A series has at most one entry per calendar month,
+    so the map is bounded by the calendar."""
+    values = [c for c in sparse.columns if c not in keys and c != month_col]
+    entry = F.struct(F.col(month_col), F.struct(*[F.col(c) for c in values]))
+    return sparse.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("_months"),
+        F.min(month_col).alias("_lo"),
+        F.max(month_col).alias("_hi"),
+    )
 
-    ``bounds`` holds one row per series. The spine steps from month starts,
-    so no day-of-month drift can occur.
-    """
-    months = F.explode(F.sequence(F.col(lo), F.col(hi), F.expr("INTERVAL 1 MONTH")))
-    return bounds.select(*keys, months.alias(month_col))
+
+def spread_months(gathered: DataFrame, keys: Sequence[str], values: Sequence[str], month_col: str = "month") -> DataFrame:
+    """Explode gathered series over every month from ``_lo`` to ``_hi``,
+    looking each month's values up (null where the month has none)."""
+    months = F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 MONTH"))).alias(month_col)
+    out = gathered.select(*keys, months, "_months")
+    looked = F.element_at(F.col("_months"), F.col(month_col))
+    return out.select(*keys, month_col, *[looked[c].alias(c) for c in values])
 
 
 def densify_months(sparse: DataFrame, keys: Sequence[str], month_col: str = "month") -> DataFrame:
     """Give every series a row for each month between its first and last
-    month; values of months without a row are null."""
-    bounds = sparse.groupBy(*keys).agg(F.min(month_col).alias("_lo"), F.max(month_col).alias("_hi"))
-    spine = month_spine(bounds, keys, "_lo", "_hi", month_col)
-    return spine.join(sparse, [*keys, month_col], "left")
+    month; values of months without a row are null.
+
+    The series is gathered and spread in one group-by, with no self-join, so
+    the input is read and shuffled once and the result stays partitioned by
+    the series keys for later windows.
+    """
+    values = [c for c in sparse.columns if c not in keys and c != month_col]
+    return spread_months(gather_months(sparse, keys, month_col), keys, values, month_col)
 
 
 def interpolate_linear(
@@ -138,11 +154,6 @@ def fill_forward_backward(
     )
 
 
-def month_position(c: str | Column) -> Column:
-    """Month number usable as an evenly spaced x axis on a dense month spine."""
-    return month_index(c)
-
-
 def positional_calendar(
     df: DataFrame,
     keys: Sequence[str],

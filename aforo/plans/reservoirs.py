@@ -47,9 +47,9 @@ def monthly_on_calendar(typed: DataFrame, start: str = CALENDAR_START, end: str
     """Per reservoir, every month of the calendar with the mean of its days'
     non-null volumes (null when none)."""
     observed = typed.groupBy(CODE, month_start("day").alias("month")).agg(F.avg("useful_volume").alias("observed"))
-    codes = typed.select(CODE).distinct().withColumn("_lo", F.to_date(F.lit(start))).withColumn("_hi", F.to_date(F.lit(end)))
-    spine = series.month_spine(codes, [CODE], "_lo", "_hi")
-    return spine.join(observed, [CODE, "month"], "left")
+    gathered = series.gather_months(observed, [CODE])
+    gathered = gathered.withColumn("_lo", F.to_date(F.lit(start))).withColumn("_hi", F.to_date(F.lit(end)))
+    return series.spread_months(gathered, [CODE], ["observed"])
 
 
 def seasonal_fill(typed: DataFrame) -> DataFrame:

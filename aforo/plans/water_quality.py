@@ -10,7 +10,7 @@ to one row per parameter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aforo.functions.parsing import clean_numeric_text, decimal_text, feed_timestamp, month_end, month_index, month_start
@@ -70,19 +70,32 @@ def quality_panel(rows: DataFrame, body: str, k: int = TOP_K) -> DataFrame:
     means. All parameters of a body share one month spine from its earliest
     to its latest month with a value; gaps are filled linearly by month
     position and the ends take the nearest value.
+
+    The raw results are read and shuffled once: one partially aggregated
+    group-by per (body, parameter, timestamp) carries both the row counts
+    that rank the parameters and the per-timestamp means; the ranking reuses
+    that exchange.
     """
-    top = profiling.top_k_per_group(rows, "parameter", [body], k).select(body, "parameter")
-    kept = rows.join(top, [body, "parameter"], "left_semi")
-    per_ts = per_timestamp_means(kept, (body,))
+    typed = rows.select(
+        body, "parameter", feed_timestamp("sample_date").alias("sample_ts"), decimal_text("result").alias("value")
+    )
+    per_ts = typed.groupBy(body, "parameter", "sample_ts").agg(
+        F.count(F.lit(1)).alias("_rows"), F.avg("value").alias("value")
+    )
+    counts = per_ts.groupBy(body, "parameter").agg(F.sum("_rows").alias("n"))
+    top = profiling.rank_rows(counts, [F.desc("n"), F.asc("parameter")], [body]).where(F.col("rank") <= k)
+    kept = per_ts.where(F.col("sample_ts").isNotNull()).join(top.select(body, "parameter"), [body, "parameter"], "left_semi")
     monthly = (
-        per_ts.groupBy(body, "parameter", month_start("sample_ts").alias("month"))
+        kept.groupBy(body, "parameter", month_start("sample_ts").alias("month"))
         .agg(F.avg("value").alias("value"))
         .where(F.col("value").isNotNull())
     )
-    bounds = monthly.groupBy(body).agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
-    params = monthly.select(body, "parameter").distinct().join(bounds, body)
-    spine = series.month_spine(params, [body, "parameter"], "_lo", "_hi")
-    dense = spine.join(monthly, [body, "parameter", "month"], "left")
+    # Each parameter's months gathered per (body, parameter); the body's
+    # shared span is a window over at most k rows per body.
+    gathered = series.gather_months(monthly, [body, "parameter"])
+    shared = Window.partitionBy(body)
+    gathered = gathered.withColumn("_lo", F.min("_lo").over(shared)).withColumn("_hi", F.max("_hi").over(shared))
+    dense = series.spread_months(gathered, [body, "parameter"], ["value"])
     filled = series.interpolate_linear(dense, [body, "parameter"], "month", "value", position=month_index("month"))
     return filled.select(body, month_end("month").alias("month_end"), "parameter", "value")
 

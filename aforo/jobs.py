@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "describe_by_group": climate.describe_by_group,
     "correlation_matrix": climate.correlation_matrix,
     "climate_payload_flatten": climate.climate_payload_flatten,
+    "payload_latest_fetch": climate.payload_latest_fetch,
     "river_readings_ingest": hydrology.river_readings_ingest,
     "coerce_numeric": hydrology.coerce_numeric,
     "coerce_timestamp": hydrology.coerce_timestamp,
@@ -71,6 +72,7 @@ JOBS: dict[str, Job] = {
     "forward_backward_fill": reservoirs.forward_backward_fill,
     "seasonal_mean_impute": reservoirs.seasonal_mean_impute,
     "mean_impute": reservoirs.mean_impute,
+    "reservoir_region_check": reservoirs.reservoir_region_check,
     "monthly_mean": drinking_water.monthly_mean,
     "annual_mean": drinking_water.annual_mean,
     "describe_columns": drinking_water.describe_columns,

@@ -288,3 +288,12 @@ def climate_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
     payloads = read_table(spark, root, "climate_payloads")
     publish(payloads_src.invalid_payloads(payloads), output_dir(spark), "climate_payloads_quarantine")
     return payloads_src.flatten_payloads(payloads)
+
+
+def payload_latest_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and month, the measures of its latest fetch, earlier
+    fetches filling what a re-fetch lacks."""
+    payloads = read_table(spark, root, "climate_payloads")
+    flat = payloads_src.flatten_payloads(payloads, ("payload_id", "station_code", "fetched_at"))
+    out = payloads_src.latest_fetch(flat)
+    return out.select(STATION, KEY, "month", *MEASURES, "fetches")

@@ -106,3 +106,45 @@ def mean_impute(spark: SparkSession, root: str) -> DataFrame:
     """Monthly volumes still missing after seasonal filling, filled with the
     reservoir's overall mean."""
     return overall_fill(seasonal_fill(_typed(spark, root)))
+
+
+def region_consistency(typed: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per region and day with a regional-total row: the total's volume
+    against the sum of the region's single reservoirs that day.
+
+    Totals are the ``AGG-`` codes. ``difference`` = total minus the sum of
+    non-null single volumes, rounded to 0.001; ``consistent`` when the relative difference is
+    within ``tolerance`` and no single reservoir of that day lacks a volume.
+    Both sides are one partially aggregated group-by on (region, day).
+    """
+    is_total = F.col(CODE).startswith("AGG-")
+    totals = typed.where(is_total).groupBy("region", "day").agg(
+        F.min(CODE).alias("total_code"), F.avg("useful_volume").alias("total_volume")
+    )
+    singles = typed.where(~is_total).groupBy("region", "day").agg(
+        F.sum("useful_volume").alias("singles_volume"),
+        F.count(F.lit(1)).alias("singles"),
+        F.count_if(F.col("useful_volume").isNull()).alias("singles_missing"),
+    )
+    out = totals.join(singles, ["region", "day"], "left")
+    # Volumes carry one decimal; rounding keeps summation order out of the result.
+    diff = F.round(F.col("total_volume") - F.col("singles_volume"), 3)
+    rel = F.try_divide(F.abs(diff), F.abs(F.col("total_volume")))
+    consistent = F.coalesce((rel <= tolerance) & (F.col("singles_missing") == 0), F.lit(False))
+    return out.select(
+        "region",
+        "day",
+        "total_code",
+        "total_volume",
+        "singles_volume",
+        F.coalesce("singles", F.lit(0)).cast("bigint").alias("singles"),
+        F.coalesce("singles_missing", F.lit(0)).cast("bigint").alias("singles_missing"),
+        diff.alias("difference"),
+        consistent.alias("consistent"),
+    )
+
+
+def reservoir_region_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and day, whether the regional total equals the sum of its
+    single reservoirs."""
+    return region_consistency(_typed(spark, root))

@@ -58,3 +58,17 @@ def flatten_payloads(payloads: DataFrame, id_cols: tuple[str, ...] = ("payload_i
 def invalid_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads whose body is not valid JSON, for the quarantine."""
     return _parsed(payloads).where(F.col("_v").isNull()).drop("_v")
+
+
+def latest_fetch(flat: DataFrame, keys: tuple[str, ...] = ("station_code", "year_month")) -> DataFrame:
+    """One row per station and month from payloads flattened with their
+    ``fetched_at``: each measure comes from the latest fetch that has a value
+    for it (ties by payload id), so a fill value in a re-fetch keeps the
+    earlier value. A partially aggregated group-by; no window."""
+    order = F.struct("fetched_at", "payload_id")
+    measures = list(PARAMETERS.values())
+    return flat.groupBy(*keys).agg(
+        F.first("month").alias("month"),
+        *[F.max_by(m, F.when(F.col(m).isNotNull(), order)).alias(m) for m in measures],
+        F.count_distinct("payload_id").alias("fetches"),
+    )

@@ -172,3 +172,21 @@ def test_p99_cap(spark, data_dir, folder):
         n, p99 = len(values), gauge[0]["p99"]
         assert len({r["p99"] for r in gauge}) == 1
         assert sum(v < p99 for v in values) - 0.01 * n - 1 <= 0.99 * n <= sum(v <= p99 for v in values) + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_fetch_prefers_latest_value(spark, data_dir, folder):
+    payloads = table(data_dir, folder, "climate_payloads")
+    flat = _payload_rows(payloads)
+    order = {int(p.payload_id): (p.fetched_at, int(p.payload_id)) for p in payloads.itertuples()}
+    best = {}
+    for (pid, key), (station, *values) in flat.items():
+        slot = best.setdefault((station, key), [None, None, None, set()])
+        slot[3].add(pid)
+        for i, v in enumerate(values):
+            if v is not None and (slot[i] is None or order[pid] > slot[i][0]):
+                slot[i] = (order[pid], v)
+    expected = {k: tuple(None if s is None else s[1] for s in v[:3]) + (len(v[3]),) for k, v in best.items()}
+    out = JOBS["payload_latest_fetch"](spark, os.path.join(data_dir, folder)).collect()
+    got = {(r["station_code"], r["year_month"]): (r["precipitation_mm"], r["temp_max_c"], r["temp_min_c"], r["fetches"]) for r in out}
+    assert got == expected

@@ -34,12 +34,9 @@ def pivot_to_map(
     entry = F.struct(F.col(series_col).alias("s"), *[F.col(c).alias(c) for c in measures])
     per_row = df.groupBy(*row_keys).agg(F.collect_list(entry).alias("_entries"))
     series = F.transform("_entries", lambda e: e["s"])
-    per_row = per_row.withColumn(
-        "_entries",
-        F.when(F.size(series) != F.size(F.array_distinct(series)), F.raise_error(F.lit("repeated series in one row"))).otherwise(
-            F.col("_entries")
-        ),
-    )
+    # A filter predicate, so the check survives column pruning.
+    repeated = F.size(series) != F.size(F.array_distinct(series))
+    per_row = per_row.where(F.when(repeated, F.raise_error(F.lit("repeated series in one row"))).otherwise(F.lit(True)))
     members = df.groupBy(*group_keys).agg(F.array_sort(F.collect_set(series_col)).alias("_members"))
     joined = per_row.join(members, list(group_keys), "inner")
     present = F.map_from_arrays(F.transform("_entries", lambda e: e["s"]), F.col("_entries"))

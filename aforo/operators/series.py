@@ -26,13 +26,15 @@ def _window(keys: Sequence[str], order: str | Column):
 def fail_on_repeated_key(df: DataFrame, keys: Sequence[str], order_col: str, what: str) -> DataFrame:
     """Stop the job when two rows of one series share a value of ``order_col``.
 
-    The check rides on ``order_col`` itself, so it cannot be pruned away, and
-    it shares the sort of any later window with the same keys and order.
+    The check is a filter predicate, so column pruning cannot remove it even
+    when a caller only counts rows, and it shares the sort of any later
+    window with the same keys and order.
     """
     w = _window(keys, order_col)
     repeated = F.lag(order_col).over(w) == F.col(order_col)
     message = F.concat(F.lit(f"repeated {what}: "), F.col(order_col).cast("string"))
-    return df.withColumn(order_col, F.when(repeated, F.raise_error(message)).otherwise(F.col(order_col)))
+    checked = df.withColumn("_unique", F.when(repeated, F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.where(F.col("_unique")).drop("_unique")
 
 
 def add_lags(df: DataFrame, keys: Sequence[str], order_col: str, lags: dict[str, tuple[str, int]]) -> DataFrame:

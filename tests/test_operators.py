@@ -190,3 +190,12 @@ def test_results_survive_repartitioning(spark):
     a = series.interpolate_linear(df, ["k"], "i", "v").orderBy("k", "i").collect()
     b = series.interpolate_linear(df.repartition(13), ["k"], "i", "v").orderBy("k", "i").collect()
     assert a == b
+
+
+def test_repeat_checks_survive_counting(spark):
+    df = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 2.0), ("b", 1, 3.0)], "k string, ym int, v double")
+    with pytest.raises((PySparkException, Py4JJavaError), match="repeated"):
+        series.fail_on_repeated_key(df, ["k"], "ym", "station month").count()
+    rows = spark.createDataFrame([("B", 1, "s1", 1.0), ("B", 1, "s1", 2.0)], "g string, t int, s string, v double")
+    with pytest.raises((PySparkException, Py4JJavaError), match="repeated"):
+        reshape.pivot_to_map(rows, ["g", "t"], ["g"], "s", {"v": "v_"}).count()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.parsing import DECIMAL_TEXT, month_end_of
@@ -51,3 +51,14 @@ def unpivot_index_table(wide: DataFrame, year_col: str = "yr", keep: tuple[str,
     long = positional_unpivot(wide, [*keep, year_col], MONTH_COLUMNS, "month_no", "value")
     month = F.when(F.col(year_col).between(1, 9999), F.make_date(F.col(year_col), F.col("month_no"), F.lit(1)))
     return long.select(*keep, year_col, "month_no", month.alias("month"), "value")
+
+
+def read_index_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """Raw index text files as (source, line) rows, one scan for all files.
+
+    The source is the ``source=`` folder of a partitioned layout when
+    present, else the file name without its extension."""
+    lines = spark.read.option("pathGlobFilter", pattern).text(path)
+    stem = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
+    source = F.col("source").cast("string") if "source" in lines.columns else stem
+    return lines.select(source.alias("source"), F.col("value").alias("line"))

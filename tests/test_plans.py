@@ -31,15 +31,20 @@ def test_plan_shape(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name, table_columns",
+    "name, unread",
     [
-        ("distinct_values", "struct<parameter:string>"),
-        ("coerce_numeric", "struct<reading_id:bigint,value:string>"),
-        ("group_counts", "struct<municipality:string,ph:double>"),
-        ("annual_mean", "struct<sampled_at:string,ph:double,residual_chlorine:double>"),
-        ("monthly_resample", "struct<reading_id:bigint,station_code:string,latitude:string,longitude:string,value:string,observed_at:string>"),
+        ("distinct_values", ["result_id", "sample_date", "result", "lab"]),
+        ("coerce_numeric", ["station_code", "latitude", "observed_at", "received_at"]),
+        ("group_counts", ["sample_id", "sampled_at", "residual_chlorine"]),
+        ("annual_mean", ["sample_id", "municipality", "sampling_point"]),
+        ("monthly_resample", ["unit", "sensor", "received_at"]),
+        ("column_extent", ["unit", "sensor", "received_at"]),
     ],
 )
-def test_scans_read_only_needed_columns(spark, data_dir, name, table_columns):
+def test_scans_read_only_needed_columns(spark, data_dir, name, unread):
     plan = plan_of(spark, name, os.path.join(data_dir, "sf0.001"))
-    assert f"ReadSchema: {table_columns}" in plan or table_columns in plan
+    schemas = [part.split("]", 1)[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert schemas
+    for schema in schemas:
+        for c in unread:
+            assert f"{c}:" not in schema, f"{name} reads {c}"

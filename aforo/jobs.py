@@ -87,6 +87,7 @@ JOBS: dict[str, Job] = {
     "raw_file_manifest": files.raw_file_manifest,
     "fuse_layers_outer": masters.fuse_layers_outer,
     "enrich_by_month": masters.enrich_by_month,
+    "basin_station_inventory": masters.basin_station_inventory,
     "fused_master": masters.fused_master,
     "enriched_master": masters.enriched_master,
     "final_training_table": masters.final_training_table,

@@ -235,3 +235,35 @@ def enriched_master(spark: SparkSession, root: str) -> DataFrame:
 def final_training_table(spark: SparkSession, root: str) -> DataFrame:
     """The enriched master imputed and scaled to [0, 1] for training."""
     return build_final_table(_enriched(spark, root))
+
+
+def station_inventory(stations: DataFrame, clean: DataFrame, raw_readings: DataFrame, lab: DataFrame) -> DataFrame:
+    """Per listed station: its basin and kind, the first and last month with
+    an observation in any layer (valid climate keys, valid river readings,
+    laboratory samples with a parsable date) and the number of such months.
+
+    Each layer is reduced to distinct (station, month) pairs by a partially
+    aggregated group-by, so copies and hot gauges collapse before the
+    shuffle; months need no de-duplication of readings.
+    """
+    climate_months = clean.select(STATION, key_to_month(climate.KEY).alias("month"))
+    typed = river.typed_readings(raw_readings)
+    valid = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("value").isNotNull() & F.col("observed_at").isNotNull()
+    level_months = typed.where(valid).select(STATION, month_start("observed_at").alias("month"))
+    lab_months = lab.select(STATION, month_start(feed_timestamp("sample_date")).alias("month"))
+    months = climate_months.unionByName(level_months).unionByName(lab_months).where(F.col("month").isNotNull()).distinct()
+    per_station = months.groupBy(STATION).agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("months")
+    )
+    out = stations.select(BASIN, STATION, "kind").join(per_station, STATION, "left")
+    return out.select(BASIN, STATION, "kind", "first_month", "last_month", F.coalesce("months", F.lit(0)).cast("bigint").alias("months"))
+
+
+def basin_station_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Which stations of each basin observe which span of months."""
+    return station_inventory(
+        read_table(spark, root, "stations"),
+        climate.clean_climate(read_table(spark, root, "climate_monthly")),
+        read_table(spark, root, "river_readings"),
+        read_table(spark, root, "lab_results"),
+    )

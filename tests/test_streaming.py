@@ -50,3 +50,18 @@ def test_stream_restarts_without_losing_or_double_counting(spark, tmp_folder):
 
     batch = monthly_levels(spark.createDataFrame(first + second, SCHEMA))
     assert sorted(tuple(r) for r in batch.collect()) == sorted(tuple(r) for r in final)
+
+
+def test_stream_with_bounded_copy_state(spark, tmp_folder):
+    landing = os.path.join(tmp_folder, "landing")
+    out = os.path.join(tmp_folder, "tables")
+    checkpoint = os.path.join(tmp_folder, "checkpoint")
+    t0 = dt.datetime(2024, 1, 10)
+    first = [reading(1, "G1", "1.0", "2024-01-05T10:00:00.000", t0), reading(2, "G1", "3.0", "2024-01-20T10:00:00.000", t0)]
+    second = [reading(1, "G1", "1.0", "2024-01-05T10:00:00.000", t0), reading(3, "G1", "2.0", "2024-01-21T00:00:00.000", dt.datetime(2024, 1, 11))]
+    spark.createDataFrame(first, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "part1"))
+    start_monthly_levels(spark, landing, checkpoint, out, copies_within="2 days").awaitTermination()
+    spark.createDataFrame(second, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "part2"))
+    start_monthly_levels(spark, landing, checkpoint, out, copies_within="2 days").awaitTermination()
+    got = {(r["station_code"], r["month"]): (r["n"], r["level"]) for r in read_published(spark, out, TABLE).collect()}
+    assert got == {("G1", dt.date(2024, 1, 1)): (3, 2.0)}

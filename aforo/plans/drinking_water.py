@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.functions.parsing import feed_timestamp, month_start
+from aforo.functions.parsing import feed_timestamp
 from aforo.functions.text import fold_names
 from aforo.operators import profiling, scaling, series
 from aforo.sources.sinks import publish
@@ -86,7 +86,7 @@ def absent_years(risk: DataFrame, terms: list[str] = TARGET_TERMS) -> DataFrame:
     matched = risk.where(match).select("municipality", "year")
     bounds = matched.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).collect()[0]
     if bounds["lo"] is None:
-        return matched.select("municipality", F.col("year").cast("int")).limit(0)
+        return matched.select("municipality", F.col("year").cast("int")).where(F.lit(False))
     names = matched.select("municipality").distinct()
     grid = names.select("municipality", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("year"))
     return grid.join(matched, ["municipality", "year"], "left_anti").select("municipality", F.col("year").cast("int"))

@@ -24,10 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aforo.functions.parsing import month_start
 from aforo.sources import river
-from aforo.sources.sinks import publish, read_published
+from aforo.sources.sinks import current_version, publish, read_published
 from aforo.sources.tables import checkpoint_dir, output_dir
 
 TABLE = "river_levels_streaming"
+OUTPUT_SCHEMA = "station_code string, month date, n bigint, level double, last_received timestamp_ntz"
 
 
 def monthly_levels(readings: DataFrame, copies_within: str | None = None) -> DataFrame:
@@ -83,11 +84,12 @@ def start_monthly_levels(
     return writer.start()
 
 
-def stream_checkpoint(spark: SparkSession, source: str) -> str:
-    """A checkpoint folder for the stream over ``source``, inside the shared
-    checkpoint folder, stable across restarts."""
-    base = checkpoint_dir(spark) or f"{output_dir(spark)}/_checkpoints"
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
+def stream_checkpoint(spark: SparkSession, source: str, out_root: str) -> str:
+    """A checkpoint folder for the stream from ``source`` into the tables
+    under ``out_root``, inside the shared checkpoint folder: stable across
+    restarts of the same stream, fresh for a new sink."""
+    base = checkpoint_dir(spark) or f"{out_root}/_checkpoints"
+    tag = hashlib.sha1(f"{source}|{out_root}".encode()).hexdigest()[:16]
     return f"{base.rstrip('/')}/streams/{TABLE}/{tag}"
 
 
@@ -97,6 +99,8 @@ def river_levels_streaming(spark: SparkSession, root: str) -> DataFrame:
     folder = root.rstrip("/")
     pattern = "river_readings.parquet"
     out = output_dir(spark)
-    query = start_monthly_levels(spark, folder, stream_checkpoint(spark, f"{folder}/{pattern}"), out, pattern)
+    query = start_monthly_levels(spark, folder, stream_checkpoint(spark, f"{folder}/{pattern}", out), out, pattern)
     query.awaitTermination()
+    if current_version(spark, out, TABLE) is None:
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
     return read_published(spark, out, TABLE).select("station_code", "month", "n", "level", "last_received")

@@ -83,7 +83,7 @@ def year_month_value(c: str | Column) -> Column:
 def valid_year_month(c: str | Column) -> Column:
     """True when the key is decimal text whose value ``v`` has ``v mod 100``
     (never negative) in 1..12; false for anything else, null included.
-    The year is not checked, as in the source workbooks."""
+    The year is not checked."""
     v = year_month_value(c)
     return F.coalesce(F.pmod(v, F.lit(100.0)).between(1, 12), F.lit(False))
 

@@ -165,7 +165,7 @@ def positional_calendar(
     out_col: str = "month",
 ) -> DataFrame:
     """Give the n-th row of each series the month of ``start + step (n - 1)``
-    days, the positional dating the source notebook applied to monthly rows."""
+    days: a positional calendar for rows that carry no usable date."""
     n = F.row_number().over(_window(keys, order_col))
     day = F.date_add(F.to_date(F.lit(start)), ((n - 1) * step_days).cast("int"))
     return df.withColumn(out_col, F.trunc(day, "month"))

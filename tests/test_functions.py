@@ -48,7 +48,7 @@ def test_key_to_month_guards_year_range(spark):
     ]
 
 
-def test_clean_numeric_text_reference_cases(spark):
+def test_clean_numeric_text_worked_examples(spark):
     assert one_column(spark, ["<1,5", ">2.0", " 3 "], clean_numeric_text) == [1.5, 2.0, 3.0]
 
 

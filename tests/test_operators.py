@@ -16,7 +16,7 @@ def d(s):
     return dt.date.fromisoformat(s)
 
 
-def test_ceiling_filter_reference_case(spark):
+def test_ceiling_filter_worked_example(spark):
     df = spark.createDataFrame([(0.5,), (1.2,), (248.0,), (5.0,), (-1.0,), (None,)], "value double")
     assert sorted(r[0] for r in river.under_ceiling(df).collect()) == [-1.0, 0.5, 1.2, 5.0]
 
@@ -26,7 +26,7 @@ def test_box_filter_edges_and_nulls(spark):
     assert river.in_box(df).count() == 2
 
 
-def test_monthly_mean_reference_case(spark):
+def test_monthly_mean_worked_example(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1), 1.0), (dt.datetime(2024, 1, 15), 3.0), (dt.datetime(2024, 2, 1), 5.0)], "t timestamp_ntz, v double")
     got = sorted((r["month"], r["v"]) for r in series.monthly_mean(df, "t", ["v"]).collect())
     assert got == [(d("2024-01-01"), 2.0), (d("2024-02-01"), 5.0)]
@@ -94,7 +94,7 @@ def test_seasonal_then_overall_mean(spark):
     assert [r["v"] for r in overall.orderBy("m").collect()] == [10.0, 40.0, 20.0, 10.0]
 
 
-def test_seasonal_impute_reference_case(spark):
+def test_seasonal_impute_worked_example(spark):
     rows = [("x", d("2024-01-01"), 10.0), ("x", d("2025-01-01"), None), ("x", d("2024-02-01"), 20.0)]
     out = impute.seasonal_mean_impute(spark.createDataFrame(rows, "k string, fecha date, valor double"), ["k"], "fecha", "valor")
     assert [r["valor"] for r in out.orderBy("fecha").collect()] == [10.0, 20.0, 10.0]

@@ -17,7 +17,7 @@ many = st.lists(values, min_size=1, max_size=4)
 SETTINGS = settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-def linear_reference(vs):
+def linear_expected(vs):
     seen = [(i, v) for i, v in enumerate(vs) if v is not None]
     out = []
     for i, v in enumerate(vs):
@@ -38,7 +38,7 @@ def linear_reference(vs):
     return out
 
 
-def fill_reference(vs):
+def fill_expected(vs):
     out, last = [], None
     for v in vs:
         last = v if v is not None else last
@@ -61,18 +61,18 @@ def by_series(df, col="v"):
 
 @SETTINGS
 @given(groups=many)
-def test_interpolation_matches_reference(spark, groups):
+def test_interpolation_matches_plain_python(spark, groups):
     got = by_series(series.interpolate_linear(frame(spark, groups), ["k"], "i", "v"))
     for g, vs in enumerate(groups):
-        assert got[f"s{g}"] == pytest.approx(linear_reference(vs))
+        assert got[f"s{g}"] == pytest.approx(linear_expected(vs))
 
 
 @SETTINGS
 @given(groups=many)
-def test_fill_matches_reference(spark, groups):
+def test_fill_matches_plain_python(spark, groups):
     got = by_series(series.fill_forward_backward(frame(spark, groups), ["k"], "i", ["v"]))
     for g, vs in enumerate(groups):
-        assert got[f"s{g}"] == fill_reference(vs)
+        assert got[f"s{g}"] == fill_expected(vs)
 
 
 @SETTINGS

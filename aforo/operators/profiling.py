@@ -71,10 +71,12 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (), prefix: str | None = None) -> DataFrame:
     """Long correlation matrix: one row per group and unordered column pair
-    (``column_a < column_b`` by name), computed in one aggregation."""
-    pairs = list(combinations(sorted(cols), 2))
+    (``column_a < column_b`` by name), computed in one aggregation; with
+    ``prefix`` only columns whose name starts with it take part."""
+    chosen = [c for c in cols if prefix is None or c.startswith(prefix)]
+    pairs = list(combinations(sorted(chosen), 2))
     agg = df.groupBy(*keys).agg(*[pearson(a, b).alias(f"_r{i}") for i, (a, b) in enumerate(pairs)])
     entries = F.array(
         *[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"_r{i}").alias("r")) for i, (a, b) in enumerate(pairs)]
@@ -123,9 +125,11 @@ def group_counts(df: DataFrame, keys: Sequence[str], col: str, out_col: str = "n
     return df.groupBy(*keys).agg(F.count(col).alias(out_col))
 
 
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Distinct values of a column, exactly as stored."""
-    return df.select(col).distinct()
+def distinct_values(df: DataFrame, col: str, first: int | None = None) -> DataFrame:
+    """Distinct values of a column, exactly as stored; with ``first`` only
+    the first values in ascending order."""
+    out = df.select(col).distinct()
+    return out.orderBy(F.asc_nulls_last(col)).limit(first) if first else out
 
 
 def whole() -> Window:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aforo.functions.parsing import feed_timestamp
 from aforo.functions.text import fold_names
-from aforo.operators import profiling, scaling, series
+from aforo.operators import filters, profiling, scaling, series
 from aforo.sources.sinks import publish
 from aforo.sources.tables import output_dir, read_table
 
@@ -80,10 +80,7 @@ def absent_years(risk: DataFrame, terms: list[str] = TARGET_TERMS) -> DataFrame:
     """For each stored spelling whose folded form contains a target term,
     the years between the first and last year of all matched spellings for
     which it has no row."""
-    match = F.lit(False)
-    for t in terms:
-        match = match | fold_names("municipality").contains(t)
-    matched = risk.where(match).select("municipality", "year")
+    matched = filters.keyword_filter(risk, "municipality", terms, fold=True).select("municipality", "year")
     bounds = matched.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).collect()[0]
     if bounds["lo"] is None:
         return matched.select("municipality", F.col("year").cast("int")).where(F.lit(False))
@@ -140,7 +137,7 @@ def missing_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def filtered_extract(spark: SparkSession, root: str, limit: int = EXTRACT_LIMIT) -> DataFrame:
     """Risk rows of the target municipalities as stored, by year, up to a limit."""
-    rows = _risk(spark, root).where(F.col("municipality").isin(TARGET_MUNICIPALITIES))
+    rows = filters.membership_filter(_risk(spark, root), "municipality", TARGET_MUNICIPALITIES, trim=False)
     return rows.orderBy("year").limit(limit)
 
 
@@ -151,7 +148,7 @@ def enrich_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_drinking_water_matrix(risk: DataFrame, taps: DataFrame) -> DataFrame:
-    rows = risk.where(F.trim("municipality").isin(TARGET_MUNICIPALITIES))
+    rows = filters.membership_filter(risk, "municipality", TARGET_MUNICIPALITIES, trim=True)
     out = with_annual_means(rows, taps)
     return out.select("municipality", "year", "irca", "risk_level", "ph_mean", "chlorine_mean")
 

@@ -196,12 +196,20 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return gate_levels(build_river_level_series(spark, root))
 
 
+def first_readings(readings: DataFrame, n: int, by_station: bool = False) -> DataFrame:
+    """The first ``n`` readings in observation-time order (station first
+    with ``by_station``), ties by id, ranked 1..n. Spark runs it as a top-n
+    per task merged on one task, never a full sort."""
+    order = ([STATION] if by_station else []) + ["observed_at", "reading_id"]
+    head = readings.orderBy(*order).limit(n)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return head.select(rank.alias("rank"), "reading_id", STATION, "observed_at", "value")
+
+
 def ordered_head(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """The first ``n`` valid readings by observation time, then id."""
     valid = river.valid_readings(_raw(spark, root), ["reading_id", STATION, "observed_at", "value"])
-    head = valid.orderBy("observed_at", "reading_id").limit(n)
-    rank = F.row_number().over(Window.orderBy("observed_at", "reading_id")).cast("int")
-    return head.select(rank.alias("rank"), "reading_id", STATION, "observed_at", "value")
+    return first_readings(valid, n)
 
 
 def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.parsing import month_start
-from aforo.operators import impute, series
+from aforo.operators import filters, impute, series
 from aforo.sources import reservoirs as src
 from aforo.sources.sinks import publish
 from aforo.sources.tables import output_dir, read_table
@@ -84,7 +84,7 @@ def reservoir_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def membership_filter(spark: SparkSession, root: str) -> DataFrame:
     """Raw daily rows of the listed reservoir codes, unchanged."""
-    return src.membership_filter(read_table(spark, root, "reservoir_daily"), CODE, EXAMPLE_CODES)
+    return filters.membership_filter(read_table(spark, root, "reservoir_daily"), CODE, EXAMPLE_CODES)
 
 
 def linear_interpolate(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aforo.functions.parsing import clean_numeric_text, decimal_text, feed_timestamp, month_end, month_index, month_start
 from aforo.functions.text import fold_names
-from aforo.operators import audits, profiling, series
+from aforo.operators import audits, filters, profiling, series
 from aforo.sources.sinks import publish
 from aforo.sources.tables import output_dir, read_table
 
@@ -103,7 +103,7 @@ def quality_panel(rows: DataFrame, body: str, k: int = TOP_K) -> DataFrame:
 def river_matrix(lab: DataFrame, keyword: str = MATRIX_KEYWORD, k: int = TOP_K) -> DataFrame:
     """The monthly matrix of one river: water body upper-cased containing
     ``keyword`` (accents not folded)."""
-    rows = lab.where(F.upper("water_body").contains(keyword)).withColumn("_body", F.lit(keyword))
+    rows = filters.keyword_filter(lab, "water_body", [keyword], fold=False).withColumn("_body", F.lit(keyword))
     return quality_panel(rows, "_body", k).drop("_body")
 
 
@@ -167,8 +167,7 @@ def conform_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_filter(spark: SparkSession, root: str) -> DataFrame:
     """Results whose folded water body names the target river."""
-    lab = _lab(spark, root)
-    kept = lab.where(fold_names("water_body").contains(TARGET_RIVER))
+    kept = filters.keyword_filter(_lab(spark, root), "water_body", [TARGET_RIVER], fold=True)
     return kept.select("result_id", "water_body", "parameter", "result")
 
 
@@ -176,7 +175,7 @@ def date_range_filter(spark: SparkSession, root: str, start: str = "2015-01-01",
     """Results sampled within an inclusive date range."""
     day = feed_timestamp("sample_date").cast("date")
     df = _lab(spark, root).select("result_id", day.alias("sample_day"))
-    return df.where(F.col("sample_day").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    return filters.date_range_filter(df, "sample_day", start, end)
 
 
 def keep_top_k_categories(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:

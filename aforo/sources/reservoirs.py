@@ -26,9 +26,3 @@ def quarantined_reservoirs(raw: DataFrame) -> DataFrame:
     """Distinct raw rows whose date is null or does not parse."""
     distinct = raw.select(*RAW_COLUMNS).dropDuplicates()
     return distinct.where(feed_day("obs_date").isNull())
-
-
-def membership_filter(df: DataFrame, col: str, values: list[str]) -> DataFrame:
-    """Keep rows whose trimmed value equals one of ``values`` exactly
-    (case- and accent-sensitive); rows come back unchanged."""
-    return df.where(F.trim(F.col(col)).isin(values))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.parsing import decimal_text, feed_timestamp
+from aforo.operators import filters
 
 RAW_COLUMNS = ["reading_id", "station_code", "latitude", "longitude", "value", "observed_at", "unit", "sensor", "received_at"]
 TYPED_COLUMNS = ["reading_id", "station_code", "lat", "lon", "value", "observed_at", "unit", "sensor", "received_at"]
@@ -79,15 +80,15 @@ def invalid_readings(raw: DataFrame) -> DataFrame:
 
 
 def in_box(df: DataFrame, lat: str = "lat", lon: str = "lon", box: dict | None = None) -> DataFrame:
-    """Keep rows inside an inclusive latitude/longitude box; null coordinates drop."""
+    """Keep rows inside the inclusive basin box; null coordinates drop."""
     b = box or BASIN_BOX
-    return df.where(F.col(lat).between(b["lat_min"], b["lat_max"]) & F.col(lon).between(b["lon_min"], b["lon_max"]))
+    return filters.box_filter(df, lat, lon, (b["lat_min"], b["lat_max"]), (b["lon_min"], b["lon_max"]))
 
 
 def under_ceiling(df: DataFrame, value: str = "value", ceiling: float = LEVEL_CEILING) -> DataFrame:
     """Keep rows with ``value <= ceiling``; null values drop, there is no
     lower bound."""
-    return df.where(F.col(value) <= ceiling)
+    return filters.ceiling_filter(df, value, ceiling)
 
 
 def basin_readings(

@@ -199,3 +199,23 @@ def test_repeat_checks_survive_counting(spark):
     rows = spark.createDataFrame([("B", 1, "s1", 1.0), ("B", 1, "s1", 2.0)], "g string, t int, s string, v double")
     with pytest.raises((PySparkException, Py4JJavaError), match="repeated"):
         reshape.pivot_to_map(rows, ["g", "t"], ["g"], "s", {"v": "v_"}).count()
+
+
+def test_generic_filters(spark):
+    from aforo.operators import filters
+
+    names = spark.createDataFrame([("Río Altaverde",), ("RIO ALTAVERDE ",), ("río altaverde",), ("Otro",), (None,)], "w string")
+    assert filters.keyword_filter(names, "w", ["RIO ALTAVERDE"]).count() == 3
+    assert filters.keyword_filter(names, "w", ["RIO ALTAVERDE"], fold=False).count() == 1
+    codes = spark.createDataFrame([(" AGG-R00-000",), ("agg-r00-000",), ("AGG-R00-001",)], "c string")
+    assert filters.membership_filter(codes, "c", ["AGG-R00-000"]).count() == 1
+    assert filters.membership_filter(codes, "c", ["AGG-R00-000"], trim=False).count() == 0
+    days = spark.createDataFrame([(d("2015-01-01"),), (d("2024-12-31"),), (d("2025-01-01"),), (None,)], "day date")
+    assert filters.date_range_filter(days, "day", "2015-01-01", "2024-12-31").count() == 2
+
+
+def test_profiling_options(spark):
+    df = spark.createDataFrame([("b", 1.0, 2.0, 3.0), ("a", 2.0, 4.0, 1.0), ("c", 3.0, 6.0, 2.0)], "p string, x_a double, x_b double, y double")
+    assert [r["p"] for r in profiling.distinct_values(df, "p", first=2).collect()] == ["a", "b"]
+    pairs = [(r["column_a"], r["column_b"]) for r in profiling.correlation_matrix(df, ["x_a", "x_b", "y"], prefix="x_").collect()]
+    assert pairs == [("x_a", "x_b")]

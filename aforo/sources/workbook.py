@@ -87,6 +87,12 @@ def read_first_sheet(content: bytes) -> tuple[str, list[str], list[list[str | No
     return names[0], names, rows
 
 
+# Rows handed back to Spark per Arrow batch, so a sheet near the row limit of
+# the format does not become one large frame on the executor.
+CHUNK_ROWS = 20000
+_COLUMNS = ["path", "sheet", "sheets", "row", "values"]
+
+
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
@@ -98,7 +104,11 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for n, cells in enumerate(rows[1:], start=1):
                 values = {h: (cells[i] if i < len(cells) else None) for i, h in enumerate(header)}
                 records.append((path, sheet, names, n, values))
-            yield pd.DataFrame.from_records(records, columns=["path", "sheet", "sheets", "row", "values"])
+                if len(records) == CHUNK_ROWS:
+                    yield pd.DataFrame.from_records(records, columns=_COLUMNS)
+                    records = []
+            if records:
+                yield pd.DataFrame.from_records(records, columns=_COLUMNS)
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:

@@ -163,7 +163,8 @@ def build_enriched_master(
     else:
         out = out.withColumn("reservoir_volume", F.lit(None).cast("double"))
     out = impute.seasonal_mean_impute(out, [BASIN], "month", "reservoir_volume")
-    out = impute.mean_impute(out, [BASIN], "reservoir_volume")
+    # Months still empty take one mean over the whole seasonally filled table.
+    out = impute.mean_impute(materialize(out), [], "reservoir_volume")
     return out
 
 

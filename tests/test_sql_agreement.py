@@ -47,6 +47,7 @@ STOPS_ON_REPEATS = {
     "pivot_station_matrix": CLIMATE_REPEATS,
     "climate_master": CLIMATE_REPEATS,
     "audit_feature_range": CLIMATE_REPEATS,
+    "publish_with_audits": CLIMATE_REPEATS,
     "linear_interpolate": RESERVOIR_REPEATS,
     "forward_backward_fill": RESERVOIR_REPEATS,
 }

@@ -1,8 +1,11 @@
-"""Publishing the four result tables: every audit row recomputed in Python
-from the published tables themselves."""
+"""Published tables: every audit row recomputed in Python from the published
+tables themselves, and the quarantine tables of the ingests holding exactly
+the rows the typed tables leave out."""
 
 import os
 
+import pytest
+
 from aforo.jobs import JOBS
 from aforo.sources.sinks import read_published
 from aforo.sources.tables import output_dir
@@ -37,3 +40,25 @@ def test_publish_with_audits(spark, data_dir):
             assert a["outside_0_1_range"] == sum(v is not None and not 0 <= v <= 1 for r in rows for v in _cells(r) if isinstance(v, float))
         else:
             assert a["outside_0_1_range"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantines(spark, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    out = output_dir(spark)
+    raw = spark.read.parquet(os.path.join(tables, "river_readings.parquet"))
+    valid_ids = {r["reading_id"] for r in JOBS["river_readings_ingest"](spark, tables).select("reading_id").collect()}
+    bad = read_published(spark, out, "river_readings_quarantine")
+    assert bad.columns == raw.columns
+    bad_ids = [r["reading_id"] for r in bad.select("reading_id").collect()]
+    assert len(bad_ids) == len(set(bad_ids))
+    assert not valid_ids & set(bad_ids)
+    assert valid_ids | set(bad_ids) == {r["reading_id"] for r in raw.select("reading_id").distinct().collect()}
+
+    typed = JOBS["reservoir_ingest"](spark, tables).count()
+    held = read_published(spark, out, "reservoir_daily_quarantine").count()
+    assert typed + held == spark.read.parquet(os.path.join(tables, "reservoir_daily.parquet")).distinct().count()
+
+    flat_ids = {r["payload_id"] for r in JOBS["climate_payload_flatten"](spark, tables).select("payload_id").collect()}
+    held_ids = {r["payload_id"] for r in read_published(spark, out, "climate_payloads_quarantine").select("payload_id").collect()}
+    assert not flat_ids & held_ids

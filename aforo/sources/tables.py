@@ -36,15 +36,13 @@ def output_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a table that several later passes read (statistics
-    fitted on the driver, then applied): a reliable checkpoint in the shared
-    checkpoint folder, which survives the loss of executors. Without a
-    checkpoint folder the plan is returned as it is and recomputed."""
+    """Cut the lineage of a table that several later passes read: a reliable
+    checkpoint, which survives the loss of executors. It goes to the session's
+    ``spark.checkpoint.dir``, or where that is unset to a folder beside the
+    managed tables, which all executors share too."""
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not folder:
-        return df
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(folder)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(checkpoint_dir(spark) or f"{warehouse}/checkpoints")
     return df.checkpoint(eager=True)

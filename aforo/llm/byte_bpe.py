@@ -107,7 +107,7 @@ def text_encoder(ranks: dict[bytes, int], model: bytes) -> Callable[[str | None]
             needed = set(pieces)
             if len(words) + len(needed) > REMEMBERED:
                 words.clear()
-            learn(needed - words.keys())
+            learn(needed.difference(words))
             return b"".join(map(words.__getitem__, pieces))
 
     return encode

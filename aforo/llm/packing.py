@@ -184,7 +184,7 @@ def word_encoder(tokenizer: str) -> Callable[[str | None], bytes]:
             needed = set(pieces)
             if len(words) + len(needed) > REMEMBERED:
                 words.clear()
-            new = list(needed - words.keys())
+            new = list(needed.difference(words))
             found = merger.encode_batch_fast(new, add_special_tokens=False)
             words.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
             return b"".join(map(words.__getitem__, pieces)) + end

@@ -178,7 +178,7 @@ def learn_lexicon(
     ``key``; rows without a label are left out, and 1 wins over 0 if labels differ.
 
     Copies of one text would make each of its words look telling. So texts count
-    by the smallest hash among their long words, which near copies mostly share, and
+    by the smallest hash among their (long) words, which near copies mostly share, and
     a term must stand in more different toxic texts than chance allows.
     """
     drawn = (
@@ -193,7 +193,7 @@ def learn_lexicon(
         docs.join(F.broadcast(drawn), F.col(key) == F.col("_key")).select("_toxic", text_of(text).alias("text"))
     ).select("_toxic", "text", words.alias("words"))
     rare = F.filter("words", lambda w: F.length(w) >= RARE_LENGTH)
-    kind = F.array_min(F.transform(F.when(F.size(rare) > 0, rare).otherwise(F.col("words")), lambda w: F.xxhash64(w)))
+    kind = F.array_min(F.transform(F.when(F.size(rare) >= 10, rare).otherwise(F.col("words")), lambda w: F.xxhash64(w)))
     kinds = texts.groupBy(kind.alias("kind")).agg(F.max("_toxic").alias("_toxic"), F.max_by("words", "_toxic").alias("words"))
     cuts = F.transform("words", lambda w: F.transform(F.sequence(F.lit(SHORTEST_STEM), F.lit(LONGEST_CUT)), lambda n: F.left(w, n)))
     stems = (

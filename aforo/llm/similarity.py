@@ -15,7 +15,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -196,21 +196,30 @@ def connected(edges: DataFrame) -> DataFrame:
         labels = renewed.drop("_old")
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(text_of(text).cast("binary")))
+
+
 def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """For each different text (``_text``, its MD5): ``class_id``, the least ``key``
     of all texts that hang together by links of at least ``threshold``, ``links``,
-    the number of other texts it is linked with, and ``copies``, its rows.
+    the number of other texts it is linked with, ``copies``, its rows, and
+    ``first``, whether it is the text that stands for its class.
 
     A null text counts as the empty one. Texts without words are similar only to
     equal ones. A class in which no row has a key has no ``class_id``.
     """
-    hashed = docs.select(F.col(key).alias("_key"), F.md5(text_of(text).cast("binary")).alias("_text"), text_of(text).alias("_full"))
+    hashed = docs.select(F.col(key).alias("_key"), _digest(text).alias("_text"), text_of(text).alias("_full"))
     bands = per_task(sketcher(full=False), SKETCH)
-    keyed = materialize(hashed.select("_key", "_text", bands("_full").alias("_s")).select("_key", "_text", "_s.bands"))
-    copies = keyed.groupBy("_text").agg(F.min("_key").alias("_least"), F.count(F.lit(1)).alias("copies"))
+    keyed = hashed.select("_key", "_text", bands("_full").alias("_s"))
+    copies = materialize(
+        keyed.groupBy("_text").agg(
+            F.min("_key").alias("_least"), F.count(F.lit(1)).alias("copies"), F.first("_s.bands").alias("bands")
+        )
+    )
 
     # Groups that agree on a band; where the same texts agree on several, one stays.
-    members = keyed.select("_text", F.explode("bands").alias("_bucket")).distinct()
+    members = copies.select("_text", F.explode("bands").alias("_bucket"))
     groups = (
         members.groupBy("_bucket")
         .agg(F.count(F.lit(1)).alias("_size"), F.bit_xor(F.xxhash64("_text")).alias("_set"), F.min("_text").alias("_min"))
@@ -243,7 +252,7 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
     linked = materialize(
         in_blocks.groupBy("_bucket", "_first", "_second").applyInPandas(
-            _compare_block(threshold), "_text string, _other string, _links long"
+            _compare_block(threshold), "_text binary, _other binary, _links long"
         )
     )
     roots = connected(linked.select("_text", "_other"))
@@ -253,24 +262,31 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .join(links, "_text", "left")
         .select("_text", "_least", "copies", F.coalesce("_root", "_text").alias("_root"), F.coalesce("links", F.lit(0)).alias("links"))
     )
-    least = texts.groupBy("_root").agg(F.min("_least").alias("class_id"))
-    return texts.join(least, "_root").select("_text", "class_id", "links", "copies")
+    # The least key stands for the class; a text with any key goes before one without.
+    order = F.struct(F.col("_least").isNull(), "_least", "_text")
+    least = texts.groupBy("_root").agg(F.min(order).alias("_first"))
+    return texts.join(least, "_root").select(
+        "_text",
+        F.col("_first._least").alias("class_id"),
+        "links",
+        "copies",
+        (F.col("_text") == F.col("_first._text")).alias("first"),
+    )
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Of each class of similar texts the row with the least ``key`` stays, with all
-    its columns; of repeated rows with that key, one. Rows without a key stay
-    only where no row of their class has one."""
+    its columns; of repeated rows with that key, one. A row without a key stays
+    only where no row of its class has one."""
     digest, kept = free_name(docs, "_digest"), free_name(docs, "_class")
-    classes = similarity_classes(docs, key, text, threshold).select(F.col("_text").alias(digest), F.col("class_id").alias(kept))
-    first = (
-        docs.withColumn(digest, F.md5(text_of(text).cast("binary")))
-        .join(classes, digest)
+    classes = similarity_classes(docs, key, text, threshold).where("first")
+    return (
+        docs.withColumn(digest, _digest(text))
+        .join(classes.select(F.col("_text").alias(digest), F.col("class_id").alias(kept)), digest)
         .where(F.col(key).eqNullSafe(F.col(kept)))
+        .dropDuplicates([digest])
+        .select(*docs.columns)
     )
-    named = first.where(F.col(kept).isNotNull()).dropDuplicates([kept])
-    unnamed = first.where(F.col(kept).isNull()).dropDuplicates([digest])
-    return named.unionByName(unnamed).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -278,7 +294,7 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     classes = similarity_classes(docs)
     return (
-        docs.select("doc_id", F.md5(text_of("text").cast("binary")).alias("_text"))
+        docs.select("doc_id", _digest("text").alias("_text"))
         .join(classes, "_text")
         .select("doc_id", "class_id", "links", "copies")
     )

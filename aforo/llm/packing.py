@@ -34,6 +34,7 @@ from aforo.sources.tables import read_table
 # Encoded words that a task remembers at most.
 REMEMBERED = 400_000
 END_OF_DOCUMENT = 1
+MARKS = ".,:;!?%&$*#|"
 
 # Lengths with how often each occurs in one sequence, and the number of such sequences.
 Pattern = tuple[tuple[tuple[int, int], ...], int]
@@ -172,6 +173,13 @@ def word_encoder(tokenizer: str) -> Callable[[str | None], bytes]:
     # str.split() also splits at these, which are no white space to the tokenizer.
     separators = "\x1c\x1d\x1e\x1f"
 
+    def parts_of(word: str) -> tuple[str, ...]:
+        """A word of letters in small letters, and the marks after it, which the
+        tokenizer keeps apart; so fewer different words are merged. Only a capital
+        sigma's small letter depends on its place."""
+        letters = word.rstrip(MARKS)
+        return (letters.lower(), word[len(letters) :]) if letters.isalpha() and "Σ" not in letters else (word,)
+
     def encode(text: str | None) -> bytes:
         if not text:
             return end
@@ -184,9 +192,11 @@ def word_encoder(tokenizer: str) -> Callable[[str | None], bytes]:
             needed = set(pieces)
             if len(words) + len(needed) > REMEMBERED:
                 words.clear()
-            new = list(needed.difference(words))
+            split = {w: parts_of(w) for w in needed.difference(words)}
+            new = list({p for parts in split.values() for p in parts}.difference(words))
             found = merger.encode_batch_fast(new, add_special_tokens=False)
             words.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
+            words.update((w, b"".join(map(words.__getitem__, parts))) for w, parts in split.items())
             return b"".join(map(words.__getitem__, pieces)) + end
 
     return encode

@@ -44,7 +44,7 @@ def sentences(seed, n, words, length=40):
 
 def mixed_texts(n):
     chosen = random.Random(3)
-    parts = [" ", "  ", "\n", " \n", "\t", "a", "the", "'s", "é", "中文", "😀", "12", "!", "...", "\x1c", "\x85", "\xa0", "İ", "Σ", "n̈", "_"]
+    parts = [" ", "  ", "\n", " \n", "\t", "a", "the", "'s", "é", "中文", "😀", "12", "!", "...", "\x1c", "\x85", "\xa0", "İ", "Σ", "n̈", "_", "Word", ".,", "ÉA"]
     return ["".join(chosen.choices(parts, k=chosen.randint(0, 12))) for _ in range(n)]
 
 

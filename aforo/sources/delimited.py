@@ -47,11 +47,12 @@ def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
 
 def read_headed_csv(spark: SparkSession, path: str, types: dict[str, str], sep: str = ",") -> DataFrame:
     """CSV files under ``path`` with a header row, as the named columns of
-    ``types``; quoted fields may span lines."""
+    ``types``; quoted fields may span lines, and a doubled quote in one is a quote."""
     raw = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("multiLine", True)
+        .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("recursiveFileLookup", True)
         .csv(path)

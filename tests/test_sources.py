@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from aforo.jobs import JOBS
+from aforo.sources.delimited import read_headed_csv
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -190,3 +191,11 @@ def test_latest_fetch_prefers_latest_value(spark, data_dir, folder):
     out = JOBS["payload_latest_fetch"](spark, os.path.join(data_dir, folder)).collect()
     got = {(r["station_code"], r["year_month"]): (r["precipitation_mm"], r["temp_max_c"], r["temp_min_c"], r["fetches"]) for r in out}
     assert got == expected
+
+
+def test_doubled_quotes_in_headed_csv(spark, tmp_folder):
+    # An invented reservoir name with quotes and a comma in it.
+    with open(f"{tmp_folder}/a.csv", "w", encoding="utf-8") as file:
+        file.write('name,volume\n"Emb. ""El, Alto""",1.5\n')
+    row = read_headed_csv(spark, tmp_folder, {"name": "string", "volume": "double"}).first()
+    assert (row["name"], row["volume"]) == ('Emb. "El, Alto"', 1.5)

@@ -76,6 +76,11 @@ def fuse_layers(clean: DataFrame, raw_readings: DataFrame, lab: DataFrame, stati
     return fuse_monthly(layers, [BASIN, "month"]).select(BASIN, "month", "precipitation", "level", "ph")
 
 
+# Index values from here down mark a missing month.
+INDEX_FILL_VALUE = -99.0
+REGION = "reservoir_code"
+
+
 def region_monthly_volume(reservoir_raw: DataFrame, code: str) -> DataFrame:
     """Mean non-null daily volume per calendar month of one reservoir code,
     days with unparsable dates dropped, repeats counted as stored."""
@@ -84,6 +89,21 @@ def region_monthly_volume(reservoir_raw: DataFrame, code: str) -> DataFrame:
     return rows.groupBy(month_start("day").alias("month")).agg(F.avg("useful_volume").alias("volume"))
 
 
+def regional_volume(reservoir_raw: DataFrame, region_total: str | None = None) -> DataFrame:
+    """Per month, the sum of all regional totals' mean volumes (or one total's).
+    A gap in a region's series takes that region's seasonal mean, then its mean.
+    A month that some region's series does not reach has no sum."""
+    chosen = F.col(REGION).startswith("AGG-") if region_total is None else F.col(REGION) == region_total
+    days = reservoir_raw.where(chosen).select(REGION, feed_day("obs_date").alias("day"), "useful_volume")
+    monthly = days.where(F.col("day").isNotNull()).groupBy(REGION, month_start("day").alias("month"))
+    dense = series.densify_months(monthly.agg(F.avg("useful_volume").alias("volume")), [REGION])
+    filled = impute.mean_impute(impute.seasonal_mean_impute(dense, [REGION], "month", "volume"), [REGION], "volume")
+    filled = materialize(filled)
+    regions = filled.select(REGION).distinct().count()
+    summed = filled.groupBy("month").agg(F.sum("volume").alias("reservoir_volume"), F.count("volume").alias("regions"))
+    return summed.where(F.col("regions") == regions).drop("regions")
+
+
 def enrich_climate_by_month(clean: DataFrame, reservoir_raw: DataFrame, code: str = EXAMPLE_REGION_TOTAL) -> DataFrame:
     """Every clean climate row with the region's mean volume for its month.
     The volume side has one row per month (a bounded calendar)."""
@@ -137,31 +157,22 @@ def build_enriched_master(
     index_source: str | None = None,
     region_total: str | None = None,
 ) -> DataFrame:
-    """Add the climate index (missing months take the index's own mean, taken
-    from the index series before joining) and the monthly regional reservoir
-    volume (missing months filled with the same calendar month's mean, then
-    with the overall mean after that filling).
+    """Add the climate index (missing months take the index's own mean) and the
+    monthly regional reservoir volume (missing months filled with the same
+    calendar month's mean, then with the overall mean after that filling).
 
-    ``index_source`` and ``region_total`` default to the smallest source and
-    regional-total codes present.
+    The index is the mean of all sources over all their years, fill values left
+    out; the volume is the sum of all regional totals. ``index_source`` and
+    ``region_total`` choose a single one instead.
     """
     fused = materialize(fused)
-    series_ = macro.index_series_from_lines(index_lines)
-    if index_source is None:
-        index_source = series_.agg(F.min("source")).collect()[0][0]
-    idx = series_.where(F.col("source") == index_source)
+    idx = macro.index_series_from_lines(index_lines, "0001-01-31", "9999-12-31").where(F.col("value") > INDEX_FILL_VALUE)
+    if index_source is not None:
+        idx = idx.where(F.col("source") == index_source)
     idx_month = idx.groupBy(month_start("month_end").alias("month")).agg(F.avg("value").alias("climate_index"))
     out = fused.join(idx_month, "month", "left")
-    out = impute.mean_impute_from(out, "climate_index", idx, "value")
-
-    if region_total is None:
-        codes = reservoir_raw.where(F.col("reservoir_code").startswith("AGG-")).agg(F.min("reservoir_code")).collect()[0][0]
-        region_total = codes
-    vol = region_monthly_volume(reservoir_raw, region_total) if region_total else None
-    if vol is not None:
-        out = out.join(vol.withColumnRenamed("volume", "reservoir_volume"), "month", "left")
-    else:
-        out = out.withColumn("reservoir_volume", F.lit(None).cast("double"))
+    out = impute.mean_impute_from(out, "climate_index", idx_month, "climate_index")
+    out = out.join(regional_volume(reservoir_raw, region_total), "month", "left")
     out = impute.seasonal_mean_impute(out, [BASIN], "month", "reservoir_volume")
     # Months still empty take one mean over the whole seasonally filled table.
     out = impute.mean_impute(materialize(out), [], "reservoir_volume")

@@ -64,3 +64,17 @@ def test_enriched_and_final_masters(spark, tables):
         for name in ("features", "quality"):
             if r[name] is not None:
                 assert all(0.0 <= v <= 1.0 for v in r[name].values())
+
+
+def test_enrichment_uses_every_source_region_and_year(spark, tables):
+    rows = {r["month"]: r for r in JOBS["enriched_master"](spark, tables).collect()}
+    sources = {}
+    for line in spark.read.parquet(f"{tables}/index_lines.parquet").select("source", "line").collect():
+        parts = (line["line"] or "").split()
+        if len(parts) >= 3 and parts[0].isdigit() and parts[2] != "n/a" and float(parts[2]) > -99:
+            sources.setdefault((int(parts[0]), int(parts[1])), []).append(float(parts[2]))
+    early = [m for m in rows if m.year < 2015 and (m.year, m.month) in sources]
+    assert early
+    for month in early:
+        values = sources[month.year, month.month]
+        assert rows[month]["climate_index"] == pytest.approx(sum(values) / len(values))

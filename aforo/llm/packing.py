@@ -16,13 +16,17 @@ sequences from s on", which every row then applies to its own number.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,7 +37,12 @@ from aforo.sources.tables import read_table
 
 # Encoded words that a task remembers at most.
 REMEMBERED = 400_000
+# Texts encoded at a time.
+TEXTS = 500
 END_OF_DOCUMENT = 1
+# Words that composing accents leaves as they are.
+PLAIN = re.compile("^[!-~\u00a1-\u024f\u0400-\u0481]++$", re.MULTILINE)
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
 # Lengths with how often each occurs in one sequence, and the number of such sequences.
 Pattern = tuple[tuple[tuple[int, int], ...], int]
@@ -160,34 +169,81 @@ def pack(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
     )
 
 
-def word_encoder(tokenizer: str) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids and the end mark, as packed
-    little-endian 32-bit numbers, for a tokenizer that drops white space and
-    merges nothing across it."""
+def byte_letters() -> dict[str, int]:
+    """The bytes by the letters that stand for them in a byte-level vocabulary:
+    printable ones stand for themselves, the others follow from letter 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def plain_word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from words of Latin and Cyrillic letters, digits and marks
+    (``PLAIN``) to their ids, as packed little-endian 32-bit numbers.
+
+    It merges by the ranks of the tokenizer's own merges, in one call for all
+    words. The mark of a word's end is a zero byte, whose merges come first.
+    """
+    described = json.loads(tokenizer)
+    vocabulary, merges = described["model"]["vocab"], described["model"]["merges"]
+    suffix = described["model"]["end_of_word_suffix"]
+    parts = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    letters = byte_letters()
+    ends = [letter + suffix for letter in letters]
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in merges]
+    tokens = [*ends, *merged, *letters]
+
+    def raw(token: str) -> bytes:
+        stem = token.removesuffix(suffix)
+        return bytes(map(letters.__getitem__, stem)) + b"\0" * (stem != token)
+
+    ranks = {raw(token): rank for rank, token in enumerate(tokens)}
+    encoding = tiktoken.Encoding("words", pat_str=r"[^\x00\n]+\x00|\n", mergeable_ranks=ranks, special_tokens={})
+    ids = np.array([vocabulary[token] for token in tokens], dtype="<u4")
+    between = ranks[b"\n"]
+
+    def encode(words: list[str]) -> list[bytes]:
+        marked = parts.sub("\\g<0>\0", "\n".join(words).lower())
+        found = encoding.encode_to_numpy(marked)
+        stops = np.flatnonzero(found == between)
+        packed = ids[found].tobytes()
+        starts = [0, *((stops + 1) * 4).tolist()]
+        return [packed[a:b] for a, b in zip(starts, [*(stops * 4).tolist(), len(packed)], strict=True)]
+
+    return encode
+
+
+def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their ids and the end mark, as packed
+    little-endian 32-bit numbers, for a tokenizer that lowers letters, drops white
+    space and merges nothing across it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     merger = Tokenizer.from_str(tokenizer)
     merger.encode_special_tokens = True
+    encode_plain = plain_word_encoder(tokenizer)
     words: dict[str, bytes] = {}
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
-    # str.split() also splits at these, which are no white space to the tokenizer.
-    separators = "\x1c\x1d\x1e\x1f"
-
-    def encode(text: str | None) -> bytes:
-        if not text:
-            return end
-        if any(s in text for s in separators):
-            return np.array(merger.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() + end
-        pieces = text.split()
-        try:
-            return b"".join(map(words.__getitem__, pieces)) + end
-        except KeyError:
-            needed = set(pieces)
-            if len(words) + len(needed) > REMEMBERED:
-                words.clear()
-            new = list(needed.difference(words))
-            found = merger.encode_batch_fast(new, add_special_tokens=False)
-            words.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
-            return b"".join(map(words.__getitem__, pieces)) + end
+
+    def merge(pieces: list[str]) -> Iterator[bytes]:
+        found = merger.encode_batch_fast(pieces, add_special_tokens=False)
+        return (np.array(e.ids, dtype="<u4").tobytes() for e in found)
+
+    def encode(texts: list[str]) -> list[bytes]:
+        # str.split() also splits at some separators that are no white space to the tokenizer.
+        split = [[] if SEPARATORS.search(text) else text.split() for text in texts]
+        needed = set().union(*split)
+        if len(words) + len(needed) > REMEMBERED:
+            words.clear()
+        new = needed.difference(words)
+        plain = PLAIN.findall("\n".join(new))
+        if plain:
+            words.update(zip(plain, encode_plain(plain), strict=True))
+        others = list(new.difference(plain)) if len(plain) < len(new) else []
+        words.update(zip(others, merge(others), strict=True))
+        return [
+            b"".join(map(words.__getitem__, pieces) if pieces or not text else merge([text])) + end
+            for text, pieces in zip(texts, split, strict=True)
+        ]
 
     return encode
 
@@ -203,7 +259,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str =
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
-    encode = per_task(lambda: word_encoder(shared.value), "binary")
+    encode = per_task(lambda: word_encoder(shared.value), "binary", TEXTS)
     encoded = docs.select(*kept, encode(text_of(text)).alias("ids"))
     tokens = (F.octet_length("ids") / 4).cast("int")
     cut = encoded.select(*kept, "ids", F.explode(F.sequence(F.lit(0), F.floor((tokens - 1) / longest))).alias("piece"))

@@ -65,8 +65,12 @@ def test_word_encoder_is_what_the_tokenizer_gives(words_file):
     known = Tokenizer.from_file(words_file)
     known.encode_special_tokens = True
     encode = packing.word_encoder(open(words_file, encoding="utf-8").read())
-    for text in mixed_texts(3000):
-        assert np.frombuffer(encode(text), dtype="<u4").tolist() == [*known.encode(text, add_special_tokens=False).ids, 1]
+    # Each token of the vocabulary comes out whole, which merging by ranks rests on.
+    marks = ["", " \n", "it's 'S IT'LL ''d 12½³ __a_b", "İ ΣΑΣ ǰ J\u030c H\u0331", "\0 a\0b a\x1fb a\u0085b", "ПРИВЕТ,мир! ª\u00ad×"]
+    words = [word.removesuffix("</w>") for word in known.get_vocab() if word.isascii()]
+    texts = [*mixed_texts(3000), *marks, " ".join(words)]
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == [*known.encode(text, add_special_tokens=False).ids, 1]
 
 
 def fewest_sequences(pieces, capacity):

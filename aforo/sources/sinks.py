@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +56,17 @@ def publish(
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> dict | None:
-    """The log record of the current version of ``name``, or None."""
+    """The log record of the current version of ``name``, or None where nothing
+    is published yet; any other read error is raised."""
     log = f"{root.rstrip('/')}/{name}/{LOG_FOLDER}"
     try:
         records = spark.read.schema(
             "table string, version string, path string, format string, partition_by array<string>"
         ).json(log)
         row = records.orderBy(F.desc("version")).limit(1).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row[0].asDict() if row else None
 

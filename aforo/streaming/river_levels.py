@@ -31,29 +31,18 @@ TABLE = "river_levels_streaming"
 OUTPUT_SCHEMA = "station_code string, month date, n bigint, level double, last_received timestamp_ntz"
 
 
-def monthly_levels(readings: DataFrame, copies_within: str | None = None) -> DataFrame:
+def monthly_levels(readings: DataFrame) -> DataFrame:
     """Valid readings in the basin box and under the ceiling, each id once,
     aggregated per gauge and calendar month: count, mean level and the
     latest arrival time. Works on a stream or on a batch table.
 
-    By default every id seen is remembered, so a copy is recognised however
-    late it arrives. For feeds whose copies are known to arrive within a
-    delay of the first copy (and whose files land in arrival order), pass
-    ``copies_within`` (for example ``"2 days"``): a watermark on arrival
-    time then lets Spark drop the state of ids older than that delay, and
-    rows arriving behind the watermark are discarded.
+    Every id seen is remembered, so a copy is recognised however late it arrives.
     """
     typed = river.typed_readings(readings)
     valid = typed.where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("value").isNotNull() & F.col("observed_at").isNotNull()
     )
-    kept = river.under_ceiling(river.in_box(valid))
-    if copies_within is None or not kept.isStreaming:
-        kept = kept.dropDuplicates(["reading_id"])
-    else:
-        # Watermarks need a session-zone timestamp; only the order of arrivals matters here.
-        kept = kept.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        kept = kept.withWatermark("_arrival", copies_within).dropDuplicatesWithinWatermark(["reading_id"]).drop("_arrival")
+    kept = river.under_ceiling(river.in_box(valid)).dropDuplicates(["reading_id"])
     return kept.groupBy("station_code", month_start("observed_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("level"), F.max("received_at").alias("last_received")
     )
@@ -66,7 +55,6 @@ def start_monthly_levels(
     out_root: str,
     pattern: str = "*.parquet",
     available_now: bool = True,
-    copies_within: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over the Parquet files landing in ``folder`` (and its
     subfolders) whose names match ``pattern``; each batch publishes the
@@ -78,7 +66,7 @@ def start_monthly_levels(
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(batch, out_root, TABLE)
 
-    writer = monthly_levels(stream, copies_within).writeStream.outputMode("complete").foreachBatch(write)
+    writer = monthly_levels(stream).writeStream.outputMode("complete").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -96,10 +84,11 @@ def stream_checkpoint(spark: SparkSession, source: str, out_root: str) -> str:
 def river_levels_streaming(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over the landed feed until all files are processed,
     then return the current monthly table."""
-    folder = root.rstrip("/")
-    pattern = "river_readings.parquet"
+    table = f"{root.rstrip('/')}/river_readings.parquet"
     out = output_dir(spark)
-    query = start_monthly_levels(spark, folder, stream_checkpoint(spark, f"{folder}/{pattern}", out), out, pattern)
+    # As a glob, the path may be one file or a folder of part files; a stream takes a plain path only as a folder.
+    source = f"{table[:-1]}[{table[-1]}]"
+    query = start_monthly_levels(spark, source, stream_checkpoint(spark, table, out), out)
     query.awaitTermination()
     if current_version(spark, out, TABLE) is None:
         return spark.createDataFrame([], OUTPUT_SCHEMA)

@@ -65,11 +65,13 @@ def monthly_mean(
 
     Rows with a null time or a null key drop. Spark aggregates partially
     before the shuffle, so a hot series costs one row per task and month.
+    The mean of equal values is that value, without rounding, so a constant
+    series stays constant.
     """
     rows = df.where(F.col(time_col).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    aggs = [F.avg(c).alias(c) for c in value_cols]
+    aggs = [F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c)).alias(c) for c in value_cols]
     if count_col:
         aggs.insert(0, F.count(F.lit(1)).alias(count_col))
     return rows.groupBy(*keys, month_start(time_col).alias(month_col)).agg(*aggs)

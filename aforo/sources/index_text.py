@@ -58,7 +58,11 @@ def read_index_files(spark: SparkSession, path: str, pattern: str = "*") -> Data
 
     The source is the ``source=`` folder of a partitioned layout when
     present, else the file name without its extension."""
-    lines = spark.read.option("pathGlobFilter", pattern).text(path)
+    reader = spark.read.option("pathGlobFilter", pattern)
+    lines = reader.text(path)
+    if "source" in lines.columns:
+        # Declared as text, a source such as 007 keeps its zeros.
+        lines = reader.schema("value string, source string").text(path)
     stem = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
-    source = F.col("source").cast("string") if "source" in lines.columns else stem
+    source = F.col("source") if "source" in lines.columns else stem
     return lines.select(source.alias("source"), F.col("value").alias("line"))

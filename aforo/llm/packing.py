@@ -274,14 +274,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str =
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4096) -> DataFrame:
-    """Place the documents' tokens in sequences; ``ids_crc32`` checks a piece's
-    ids, which the tokenizer gives again for the same text."""
+    """Place the documents' tokens in sequences: one row for each piece, with its
+    ``ids`` (packed little-endian 32-bit numbers), which go to ``offset`` of
+    ``sequence_id``."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file, capacity)
-    summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(summed, "length", capacity)
+    return pack(token_pieces(docs.select("doc_id", "text"), tokenizer_file, capacity), "length", capacity)
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens."""
-    return pack_documents(read_table(spark, tables, "documents"))
+    """Where all documents' tokens lie in sequences of at most 4096, with a
+    checksum in the place of each piece's ids."""
+    packed = pack_documents(read_table(spark, tables, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

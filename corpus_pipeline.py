@@ -40,7 +40,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of at most 4096."""
+    """Place the documents' tokens, which the result holds, in sequences of at most 4096."""
     return pack_documents(docs)
 
 

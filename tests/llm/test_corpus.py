@@ -121,6 +121,15 @@ def test_long_documents_are_cut(odd, words_file):
     assert sum(r["length"] == 64 for r in rows) > 1000 and max(r["length"] for r in rows) == 64
 
 
+def test_packed_sequences_hold_the_documents_tokens(odd, words_file):
+    rows = packing.pack_documents(odd.where("doc_id < 5"), words_file, capacity=64).collect()
+    encode = packing.word_encoder(open(words_file, encoding="utf-8").read())
+    for doc_id, text in {1: "", 3: LONG, 4: LONG}.items():
+        pieces = sorted((r["start"], bytes(r["ids"])) for r in rows if r["doc_id"] == doc_id)
+        assert b"".join(ids for _, ids in pieces) == encode([text])[0]
+    assert all(len(r["ids"]) == 4 * r["length"] for r in rows)
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(3000).select((F.col("id") % 2000).alias("k"))
     now, grown = (sharding.assign_shards(keys, "k", n).collect() for n in (7, 8))

@@ -47,14 +47,17 @@ ALPHABETS = {
 }
 
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
+_ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+# Between the digits of a number; an address after it is not part of it.
+_GAP = rf"[ -](?!{_ADDRESS})"
 _GENDER_OF = {title: gender for gender, titles in TITLES.items() for title in titles}
 ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d))"
-    r"|(?<![\w.])(?P<address>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)"
-    r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
+    rf"|(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:(?:{_GAP}|\.)?\d{{2,4}}){{2,4}}(?!\d))"
+    rf"|(?<![\w.])(?P<address>{_ADDRESS})"
+    rf"|(?<![\w-])(?P<card>\d(?:(?:{_GAP})?\d){{12,18}})(?![\w-])"
     r"|\b(?P<key>AKIA[0-9A-Z]{16})\b"
-    r"|\b(?:token|secret|password|passwd|api_?key)\s*[=:]\s*[\"']?(?P<secret>[\w+/-]{6,})"
+    r"|(?i:token|secret(?:[_-]?access)?(?:[_-]?key)?|password|passwd|api[_-]?key)[\"']?\s*[=:]\s*[\"']?(?P<secret>[\w+/-]{6,})"
     rf"|\b(?P<title>{'|'.join(_GENDER_OF)})\b\.? (?P<person>{_NAME}(?: {_NAME})?)"
 )
 KINDS = ["email", "phone", "address", "card", "key", "secret", "person"]
@@ -108,7 +111,7 @@ def draw_surrogate(key: bytes, kind: str, gender: str, value: str, draw: int = 0
 
     def alike(text: str) -> str:
         """Digits for digits, letters for letters of the same script and case."""
-        hexadecimal = kind == "secret" and not set(text) - set("0123456789abcdef")
+        hexadecimal = kind == "secret" and not set(text.lower()) - set("0123456789abcdef")
         out = []
         for c in text:
             letters = "abcdef" if hexadecimal else ALPHABETS[_script(c)]

@@ -244,6 +244,17 @@ def test_surrogates_keep_form_and_identity(spark):
     assert surrogates._valid_card("".join(filter(str.isdigit, new.split(", ")[3])))
 
 
+def test_secrets_and_addresses_are_found_whole():
+    # Invented secrets, numbers and addresses.
+    for named in ("TOKEN = \"{}\"", "access_token={}", "API_KEY={}", "{{\"token\": \"{}\"}}", "accessToken: '{}'", "AWS_SECRET_ACCESS_KEY={}"):
+        text = named.format("9233A8EC41")
+        assert [text[a:b] for a, b, *_ in surrogates.find_entities(text)] == ["9233A8EC41"], text
+    for number in ("+1 274 555 9629", "+1 (274) 555-9629", "+33.1.23.45.67.89", "4111 1111 1111 1111"):
+        for address in ("10.2.3.4", "192.168.10.20"):
+            text = f"{number} {address}"
+            assert [text[a:b] for a, b, *_ in surrogates.find_entities(text)] == [number, address], text
+
+
 def test_surrogates_stay_distinct(spark):
     values = [f"+1 {i:02d} {j:02d}" for i in range(20) for j in range(20)]
     rows = [(surrogates.same_entity("phone", "", v), "phone", "", v) for v in values]

@@ -3,9 +3,11 @@
 An entity's surrogate is drawn with a secret key from the entity alone, so one
 person or address gets the same surrogate in every document, and nobody without
 the key can tell which. It keeps the type, the script, the length and the
-separators; a card number stays valid, and a name keeps its gender. Over all
-documents no two entities share a surrogate, and none is a real entity of the
-table: those that would are drawn again.
+separators; a card number stays valid, and a name keeps its gender. Given and
+family names are drawn apart, so a person named in full and then by the family
+name alone stays one. Over all documents no two entities share a surrogate, and
+none but a given name is a real entity of the table: those that would are drawn
+again.
 """
 
 from __future__ import annotations
@@ -58,30 +60,37 @@ ENTITY = re.compile(
     rf"|(?<![\w-])(?P<card>\d(?:(?:{_GAP})?\d){{12,18}})(?![\w-])"
     r"|\b(?P<key>AKIA[0-9A-Z]{16})\b"
     r"|(?i:token|secret(?:[_-]?access)?(?:[_-]?key)?|password|passwd|api[_-]?key)[\"']?\s*[=:]\s*[\"']?(?P<secret>[\w+/-]{6,})"
-    rf"|\b(?P<title>{'|'.join(_GENDER_OF)})\b\.? (?P<person>{_NAME}(?: {_NAME})?)"
+    rf"|\b(?P<title>{'|'.join(_GENDER_OF)})\b\.? (?:(?P<given>{_NAME}) )?(?P<family>{_NAME})"
 )
-KINDS = ["email", "phone", "address", "card", "key", "secret", "person"]
+KINDS = ["email", "phone", "address", "card", "key", "secret", "given", "family"]
+# The country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+# The zero that is dialled only inside a country, or a digit.
+DIALLED = re.compile(r"\(0\)|\d")
 # A text without any of these has no entity.
 HINTS = re.compile(r"[\d@]|[=:]")
 
 
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
-    """Start, end, kind and gender (of persons, else empty) of each entity."""
+    """Start, end, kind and gender (of names, else empty) of each entity."""
     if not HINTS.search(text) and not any(title in text for title in _GENDER_OF):
         return []
     found = []
     for match in ENTITY.finditer(text):
-        kind = next(k for k in KINDS if match[k] is not None)
-        found.append((*match.span(kind), kind, _GENDER_OF.get(match["title"] or "", "")))
+        gender = _GENDER_OF.get(match["title"] or "", "")
+        found += [(*match.span(kind), kind, gender) for kind in KINDS if match[kind] is not None]
     return found
 
 
 def same_entity(kind: str, gender: str, value: str) -> str:
     """What is equal for all spellings of one entity."""
     if kind in ("phone", "card"):
-        value = "".join(filter(str.isdigit, value))
-    elif kind in ("email", "person"):
+        value = "".join(filter(str.isdigit, value.replace("(0)", "") if kind == "phone" else value))
+    elif kind in ("email", "given", "family"):
         value = value.lower()
+    if kind == "family":
+        # Women and men of one family: Иванова, Иванов.
+        value, gender = value.removesuffix("а") if gender == "f" else value, ""
     return f"{kind}:{gender}:{value}"
 
 
@@ -121,17 +130,20 @@ def draw_surrogate(key: bytes, kind: str, gender: str, value: str, draw: int = 0
 
     if kind == "address":
         return ".".join(str(1 + next(stream) % 254) for _ in range(4))
-    if kind == "person":
+    if kind in ("given", "family"):
         script = "cyrillic" if _script(value[0]) == "cyrillic" else "latin"
-        family = "".join(pick(SYLLABLES[script]) for _ in range(3 + draw)).capitalize()
-        family += {"m": "ов", "f": "ова"}[gender] if script == "cyrillic" else ""
-        return f"{pick(GIVEN[script, gender])} {family}" if " " in value else family
+        syllables = "".join(pick(SYLLABLES[script]) for _ in range(draw + 3 * (kind == "family")))
+        if kind == "given":
+            return (syllables + pick(GIVEN[script, gender])).capitalize()
+        return syllables.capitalize() + ({"m": "ов", "f": "ова"}[gender] if script == "cyrillic" else "")
     if kind == "email":
         host, _, top = value.rpartition(".")
         return f"{alike(host)}.{top}"
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", value)[0]
-        return country + alike(value[len(country) :])
+        digits = entity.rpartition(":")[2]
+        country = COUNTRY.match(digits)[0]
+        new = iter(country + alike(digits[len(country) :]))
+        return DIALLED.sub(lambda found: found[0] if found[0] == "(0)" else next(new), value)
     if kind == "key":
         return value[:4] + alike(value[4:])
     if kind == "card":
@@ -155,7 +167,8 @@ def draws_needed(entities: DataFrame, key: bytes) -> DataFrame:
         made = materialize(current.withColumn("new", draw("kind", "gender", "value", "draw")))
         first = made.groupBy("new").agg(F.min(F.struct("draw", "same")).alias("first"), F.count(F.lit(1)).alias("n"))
         shared = made.join(first.where("n > 1"), "new").where(F.col("same") != F.col("first.same")).select("same")
-        real = made.join(entities.select(F.col("same").alias("new")), "new", "left_semi").select("same")
+        # A few given names serve all; the family name beside them is nobody's.
+        real = made.where("kind != 'given'").join(entities.select(F.col("same").alias("new")), "new", "left_semi").select("same")
         again = materialize(shared.union(real).distinct().withColumn("again", F.lit(1)))
         if again.isEmpty():
             return made.where("draw > 0").select("same", "draw")
@@ -181,7 +194,7 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
 
     found = per_task(entities_of, "array<struct<same:string,kind:string,gender:string,value:string>>")(text_of(text))
     mentions = materialize(docs.select(F.xxhash64(text).alias(digest), F.explode(found).alias("e")).select(digest, "e.*"))
-    entities = mentions.groupBy("same", "kind", "gender").agg(F.min("value").alias("value"))
+    entities = mentions.groupBy("same").agg(F.min(F.struct("kind", "gender", "value")).alias("e")).select("same", "e.*")
     redrawn = draws_needed(entities, key)
     if redrawn.isEmpty():
         marked = docs.withColumn(draws, F.lit(None).cast("map<string,int>"))
@@ -203,7 +216,8 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
                     parts += [value[end:start], draw_surrogate(key, kind, gender, entity, draw)]
                     end = stop
                 new.append("".join([*parts, value[end:]]) if spans else value)
-                counts.append(len(spans))
+                # A given name belongs to the family name after it.
+                counts.append(sum(kind != "given" for _, _, kind, _ in spans))
             yield pd.DataFrame({"text": pd.Series(new, dtype=object), "replaced": counts})
 
     replaced = F.pandas_udf(replace, "text string, replaced int").asNondeterministic()

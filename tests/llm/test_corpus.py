@@ -255,6 +255,21 @@ def test_secrets_and_addresses_are_found_whole():
             assert [text[a:b] for a, b, *_ in surrogates.find_entities(text)] == [number, address], text
 
 
+def test_one_entity_has_one_surrogate_in_every_spelling(spark):
+    # Invented names and numbers.
+    texts = ["Mr John Smith", "Mr Smith", "Mrs Smith", "Mr Bob Smith", "господин Петров", "госпожа Петрова"]
+    texts += ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946-0958"]
+    rows = [(i, t, None, None, "") for i, t in enumerate(texts)]
+    found = sorted(surrogates.replace_entities(spark.createDataFrame(rows, SCHEMA), b"key").collect(), key=lambda r: r["doc_id"])
+    assert all(r["replaced"] == 1 for r in found)
+    john, mr, mrs, bob, petrov, petrova, *phones = (r["text"] for r in found)
+    family = mr.split()[-1]
+    assert family != "Smith" and {t.split()[-1] for t in (john, mrs, bob)} == {family} and john != bob
+    assert petrova.split()[-1] == petrov.split()[-1] + "а" != "Петрова"
+    digits = {re.sub(r"\(0\)|\D", "", p) for p in phones}
+    assert len(digits) == 1 and digits.pop().startswith("44") and phones[0] != texts[6] and "(0)" in phones[2]
+
+
 def test_surrogates_stay_distinct(spark):
     values = [f"+1 {i:02d} {j:02d}" for i in range(20) for j in range(20)]
     rows = [(surrogates.same_entity("phone", "", v), "phone", "", v) for v in values]

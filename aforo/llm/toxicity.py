@@ -11,6 +11,7 @@ up, less so between quotation marks, and the strongest such window decides.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -41,11 +42,11 @@ RESULT = StructType([StructField("score", DoubleType()), StructField("terms", In
 @dataclass
 class Lexicon:
     """The weight of each term (the logarithm of how much likelier it makes a
-    toxic text), with the terms' misspellings apart, and the share of toxic texts,
-    of all and of those without a term."""
+    toxic text), the beginnings of ordinary words that look like misspelled terms,
+    and the share of toxic texts, of all and of those without a term."""
 
     terms: dict[str, float] = field(default_factory=dict)
-    misspelled: dict[str, float] = field(default_factory=dict)
+    ordinary: frozenset[str] = frozenset()
     share: float = 0.0
     missed: float = 0.0
 
@@ -102,29 +103,35 @@ class TermAutomaton:
 
     def match(self, word: str) -> tuple[int, str] | None:
         """The errors and the term; the fewest errors win, then the longest reach."""
-        number, best = 0, None
-        for letter in word:
+        found = self.spelled(word)
+        return found and found[:2]
+
+    def spelled(self, word: str) -> tuple[int, str, str] | None:
+        """As ``match``, with the letters of the word that stand for the term."""
+        number, best, reach = 0, None, 0
+        for at, letter in enumerate(word, start=1):
             following = self.steps[number].get(letter)
             number = self._step(number, letter) if following is None else following
             if not self.states[number]:
                 break
             if (found := self.found[number]) and (best is None or found[0] <= best[0]):
-                best = found
-        return best
+                best, reach = found, at
+        return best and (*best, word[:reach])
 
 
-def term_finder(terms: list[str]) -> Callable[[str | None], tuple[list[str], dict[int, tuple[int, str]]]]:
-    """A function from a text to its words and, by place, the terms among them."""
+def term_finder(terms: list[str]) -> Callable[[str | None], tuple[list[str], dict[int, tuple[int, str, str]]]]:
+    """A function from a text to its words and, by place, the terms among them:
+    the errors, the term and how it is spelled."""
     automaton = TermAutomaton(terms)
-    known: dict[str, tuple[int, str] | None] = {}
+    known: dict[str, tuple[int, str, str] | None] = {}
 
-    def find(text: str | None) -> tuple[list[str], dict[int, tuple[int, str]]]:
+    def find(text: str | None) -> tuple[list[str], dict[int, tuple[int, str, str]]]:
         words = (text or "").split()
         needed = set(words)
         if len(known) + len(needed) > REMEMBERED:
             known.clear()
         for word in needed.difference(known):
-            known[word] = automaton.match(word.strip(EDGES).lower())
+            known[word] = automaton.spelled(word.strip(EDGES).lower())
         if not any(map(known.__getitem__, needed)):
             return words, {}
         return words, {i: found for i, found in enumerate(map(known.__getitem__, words)) if found}
@@ -149,9 +156,10 @@ def text_scorer(lexicon: Lexicon) -> Callable[[str | None], tuple[float, int]]:
         if not found:
             return lexicon.missed, 0
         weights = {}
-        for at, (errors, term) in found.items():
-            weight = (lexicon.misspelled if errors else lexicon.terms).get(term, 0.0)
-            if weight > 0:
+        for at, (errors, term, spelling) in found.items():
+            # A misspelled term has half the term's own weight.
+            weight = lexicon.terms[term] / (2 if errors else 1)
+            if weight > 0 and not (errors and spelling in lexicon.ordinary):
                 weights[at] = (term, weight * (QUOTED if _is_quoted(words, at) else 1.0))
         best = 0.0
         for at in weights:
@@ -223,25 +231,26 @@ def learn_lexicon(
         if not any(row["stem"].startswith(t) or t.startswith(row["stem"]) for t in terms):
             terms[row["stem"]] = (row["toxic"], row["others"])
     weights = {t: _log_ratio(a, b, n_toxic, n_others) for t, (a, b) in terms.items()}
-    return _weigh_the_rest(Lexicon(weights, {}, p, p), texts)
+    return _weigh_the_rest(Lexicon(weights, frozenset(), p, p), texts)
 
 
 def _weigh_the_rest(lexicon: Lexicon, texts: DataFrame) -> Lexicon:
-    """Weigh misspelled terms and texts without a term. What is near a term but
-    an ordinary word in clean texts must not count."""
+    """Weigh texts without a term, and find what is near a term but an ordinary
+    word in clean texts. It must not count; other misspellings of the term do."""
     shared = texts.sparkSession.sparkContext.broadcast(list(lexicon.terms))
 
     def build() -> Callable[[str | None], list[str]]:
         find = term_finder(shared.value)
         # An exact term is noted as the empty one.
-        return lambda text: sorted({term if errors else "" for errors, term in find(text)[1].values()})
-
-    near = texts.select("_toxic", F.explode_outer(per_task(build, "array<string>")("text")).alias("term"))
-    counts = {(row[0], row[1]): row[2] for row in near.groupBy("_toxic", "term").count().collect()}
-    # Never seen in a clean text: half the term's own weight.
-    misspelled = {t: w / 2 for t, w in lexicon.terms.items() if (0, t) not in counts}
-    toxic, clean = counts.get((1, None), 0), counts.get((0, None), 0)
-    return Lexicon(lexicon.terms, misspelled, lexicon.share, (toxic + 0.5) / (toxic + clean + 1))
+        return lambda text: sorted({spelling if errors else "" for errors, _, spelling in find(text)[1].values()})
+
+    near = texts.select("_toxic", per_task(build, "array<string>")("text").alias("spellings"))
+    found = [(row[0], row[1]) for row in near.collect()]
+    toxic, clean = (Counter(s for is_toxic, spellings in found if is_toxic == kind for s in spellings) for kind in (1, 0))
+    # One clean text does not make a word ordinary that mostly toxic ones have.
+    ordinary = frozenset(s for s, n in clean.items() if s and toxic[s] <= 4 * n)
+    without = [is_toxic for is_toxic, spellings in found if ordinary.issuperset(spellings)]
+    return Lexicon(lexicon.terms, ordinary, lexicon.share, (sum(without) + 0.5) / (len(without) + 1))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", out: str = "toxicity") -> DataFrame:

@@ -305,6 +305,16 @@ def test_toxicity_is_learned_from_labels(spark):
     assert learn_lexicon(docs, labels.limit(0)).terms == {}
 
 
+def test_an_ordinary_word_near_a_term_leaves_its_misspellings(spark):
+    texts = sentences(9, 400, [f"w{chr(97 + i)}{chr(97 + j)}rd" for i in range(26) for j in range(20)])
+    rows = [(i, f"{t} {'pavilion' if i % 5 else 'bavilion'} {t}", None, None, "") for i, t in enumerate(texts)]
+    rows += [(900, "the pavilions", None, None, ""), (901, "you bavili0n", None, None, ""), (902, "nothing", None, None, "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["toxicity"]["score"] for r in score_toxicity(docs, learn_lexicon(docs, labels)).collect()}
+    assert scores[900] == scores[902] < 0.3 <= scores[901]
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"xx": ["taka", "miro", "kalo", "tomi", "rika"], "yy": ["schorn", "gelt", "wurst", "ploch", "stern"]}
     rows = [(i, t, lang, None, "") for lang, w in words.items() for i, t in enumerate(sentences(2, 60, w, 12))]

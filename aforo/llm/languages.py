@@ -2,7 +2,8 @@
 
 Each language has an interpolated Kneser-Ney model of the letters in a word,
 given up to three before. Its n-grams are numbers of 16 bits a letter, kept in
-sorted arrays. A text belongs to the language whose model needs the fewest bits
+sorted arrays; a letter beyond U+FFFF is spelled by the two halves that UTF-16
+has for it. A text belongs to the language whose model needs the fewest bits
 a letter. Labelled texts that the models have not seen calibrate how sure that
 is, and from how many bits on a text is in none of the languages.
 """
@@ -45,8 +46,8 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     Three zeros go before a word, so that nothing depends on the one before.
     """
-    codes = np.frombuffer(("\0\0\0" + "\0\0\0".join(words) + "\0\0\0").encode("utf-32-le"), dtype="<u4")
-    codes = (codes & 0xFFFF).astype(np.uint64)
+    codes = np.frombuffer(("\0\0\0" + "\0\0\0".join(words) + "\0\0\0").encode("utf-16-le"), dtype="<u2")
+    codes = codes.astype(np.uint64)
     grams = codes[3:].copy()
     for back in range(1, ORDER):
         grams |= codes[3 - back : len(codes) - back] << np.uint64(16 * back)
@@ -137,7 +138,9 @@ def entropies(fitted: LanguageModels) -> Callable[[list[str | None]], list[np.nd
             for i, model in enumerate(fitted.models):
                 bits = -log_chances(model, different)[back] / np.log(2)
                 rows[:, i] = np.bincount(owner, weights=bits, minlength=len(new))
-            rows[:, -1] = np.bincount(owner, minlength=len(new))
+            # The second half of a letter is none of its own.
+            letters = (grams & np.uint64(0xFC00)) != 0xDC00
+            rows[:, -1] = np.bincount(owner[letters], minlength=len(new))
         return rows
 
     def measure(texts: list[str | None]) -> list[np.ndarray | None]:

@@ -315,6 +315,16 @@ def test_an_ordinary_word_near_a_term_leaves_its_misspellings(spark):
     assert scores[900] == scores[902] < 0.3 <= scores[901]
 
 
+def test_languages_tell_letters_beyond_sixteen_bits(spark):
+    # Made-up words; the last letters of each pair differ only above the sixteenth bit.
+    words = {"xx": ["a\U00020000b", "\U00010400\U00010401"], "yy": ["a\U00030000b", "\u0400\u0401"]}
+    rows = [(i, t, lang, None, "") for lang, w in words.items() for i, t in enumerate(sentences(2, 60, w, 12))]
+    fitted = fit_languages(spark.createDataFrame(rows, SCHEMA))
+    asked = [(i, w, "", "", "") for i, w in enumerate([*words["xx"], *words["yy"]])]
+    found = identify_languages(spark.createDataFrame(asked, SCHEMA), fitted).orderBy("doc_id").collect()
+    assert [r["language"]["lang"] for r in found] == ["xx", "xx", "yy", "yy"]
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"xx": ["taka", "miro", "kalo", "tomi", "rika"], "yy": ["schorn", "gelt", "wurst", "ploch", "stern"]}
     rows = [(i, t, lang, None, "") for lang, w in words.items() for i, t in enumerate(sentences(2, 60, w, 12))]

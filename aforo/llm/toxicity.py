@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -179,6 +179,20 @@ def _log_ratio(toxic: float, others: float, n_toxic: int, n_others: int) -> floa
     return math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((others + 0.5) / (n_others + 1))
 
 
+def most_telling(stems: DataFrame) -> DataFrame:
+    """Of a stem and longer ones that start with it the one of most ``surprise``
+    stays; on a tie, the longest. Such stems share their first letters."""
+    ranked = F.struct((-F.col("surprise")).alias("rank"), (-F.length("stem")).alias("shorter"), "stem", "toxic", "others")
+    groups = stems.groupBy(F.left("stem", F.lit(SHORTEST_STEM))).agg(F.sort_array(F.collect_list(ranked)).alias("all"))
+
+    def add(kept: Column, new: Column) -> Column:
+        overlaps = F.exists(kept, lambda k: new["stem"].startswith(k["stem"]) | k["stem"].startswith(new["stem"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(new)))
+
+    kept = F.aggregate("all", F.slice("all", 1, 0), add)
+    return groups.select(F.explode(kept).alias("kept")).select("kept.stem", "kept.toxic", "kept.others")
+
+
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", rows: int = 10_000
 ) -> Lexicon:
@@ -224,12 +238,7 @@ def learn_lexicon(
     telling = stems.withColumn("surprise", surprise).where(
         (F.col("toxic") > 0.8 * seen) & (F.col("surprise") > math.log(max(stems.count(), 1)) + 1)
     )
-    terms: dict[str, tuple[int, int]] = {}
-    # Of a stem and longer ones that start with it the most telling stays; on a tie, the longest.
-    found = telling.orderBy(F.desc("surprise"), F.desc(F.length("stem")), "stem").limit(5_000).collect()
-    for row in found:
-        if not any(row["stem"].startswith(t) or t.startswith(row["stem"]) for t in terms):
-            terms[row["stem"]] = (row["toxic"], row["others"])
+    terms = {row["stem"]: (row["toxic"], row["others"]) for row in most_telling(telling).collect()}
     weights = {t: _log_ratio(a, b, n_toxic, n_others) for t, (a, b) in terms.items()}
     return _weigh_the_rest(Lexicon(weights, frozenset(), p, p), texts)
 

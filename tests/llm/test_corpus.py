@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from aforo.llm import byte_bpe, fingerprints, packing, quality, sharding, similarity, surrogates
 from aforo.llm.boilerplate import remove_boilerplate
 from aforo.llm.languages import fit_languages, identify_languages
-from aforo.llm.toxicity import TermAutomaton, learn_lexicon, score_toxicity
+from aforo.llm.toxicity import TermAutomaton, learn_lexicon, most_telling, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, _text string"
 LONG = " ".join(f"word{i}" for i in range(30_000))
@@ -305,6 +305,13 @@ def test_toxicity_is_learned_from_labels(spark):
     assert learn_lexicon(docs, labels.limit(0)).terms == {}
 
 
+def test_overlapping_stems_are_merged_however_many_there_are(spark):
+    starts = ["".join(letters) for letters in itertools.product("abcdefghi", repeat=4)]
+    rows = [(s + end, 9, 0, surprise) for s in starts for end, surprise in (("", 1.0), ("x", 3.0), ("xy", 3.0), ("z", 2.0))]
+    kept = most_telling(spark.createDataFrame(rows, "stem string, toxic long, others long, surprise double")).collect()
+    assert sorted(r["stem"] for r in kept) == sorted(s + end for s in starts for end in ("xy", "z"))
+
+
 def test_an_ordinary_word_near_a_term_leaves_its_misspellings(spark):
     texts = sentences(9, 400, [f"w{chr(97 + i)}{chr(97 + j)}rd" for i in range(26) for j in range(20)])
     rows = [(i, f"{t} {'pavilion' if i % 5 else 'bavilion'} {t}", None, None, "") for i, t in enumerate(texts)]

@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import chain
@@ -71,8 +70,22 @@ def second_tokens(model: bytes) -> tuple[list[bytes], sentencepiece.SentencePiec
     return [spelled(i) for i in range(pieces.get_piece_size())], pieces
 
 
-def align(words: list[str], a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> list[Alignment]:
-    """Align the ids ``a`` and ``b`` of the joined words, given where their bytes end.
+def written_ids(count: int, last: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids below ``count`` as text, each followed by a comma, and each by ``last``."""
+    return tuple(np.array([f"{i}{after}" for i in range(count)], dtype=object) for after in (",", last))
+
+
+def align(
+    words: list[str],
+    a: np.ndarray,
+    a_ends: np.ndarray,
+    b: np.ndarray,
+    b_ends: np.ndarray,
+    written_a: tuple[np.ndarray, np.ndarray],
+    written_b: tuple[np.ndarray, np.ndarray],
+) -> list[Alignment]:
+    """Align the ids ``a`` and ``b`` of the joined words, given where their bytes end
+    and how to write them inside and at the end of a group.
 
     The ends that both have in common cut both lists into groups. Every word's end
     is such an end.
@@ -85,11 +98,10 @@ def align(words: list[str], a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_
 
     # In a group's text come its ids of the one kind, "|", its ids of the other, and ";".
     written = np.empty(len(a) + len(b), dtype=object)
-    a_after, b_after = np.full(len(a), ","), np.full(len(b), ",")
-    a_after[a_cuts - 1], b_after[b_cuts - 1] = "|", ";"
-    a_group, b_group = np.searchsorted(a_cuts, np.arange(len(a)), "right"), np.searchsorted(b_cuts, np.arange(len(b)), "right")
-    written[np.arange(len(a)) + np.append(0, b_cuts)[a_group]] = list(map("%d%s".__mod__, zip(a.tolist(), a_after.tolist())))
-    written[np.arange(len(b)) + a_cuts[b_group]] = list(map("%d%s".__mod__, zip(b.tolist(), b_after.tolist())))
+    a_place = np.arange(len(a)) + np.repeat(np.append(0, b_cuts[:-1]), np.diff(a_cuts, prepend=0))
+    b_place = np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))
+    written[a_place], written[b_place] = written_a[0][a], written_b[0][b]
+    written[a_place[a_cuts - 1]], written[b_place[b_cuts - 1]] = written_a[1][a[a_cuts - 1]], written_b[1][b[b_cuts - 1]]
     written = written.tolist()
 
     # A token a overlaps the tokens b from ``low`` to before ``high``, all of them in its own group.
@@ -118,6 +130,7 @@ def word_aligner(first: str, second: bytes) -> Callable[[list[str]], dict[str, A
     a_length[list(ids.values())] = list(map(len, ids))
     b_bytes, pieces = second_tokens(second)
     b_length = np.array(list(map(len, b_bytes)))
+    written = written_ids(len(a_length), "|"), written_ids(len(b_length), ";")
 
     def encode_second(words: list[str]) -> list[list[int]]:
         # The encoder puts a blank first: it takes the place of the word's own, or is dropped.
@@ -132,7 +145,7 @@ def word_aligner(first: str, second: bytes) -> Callable[[list[str]], dict[str, A
             return dict.fromkeys(words)
         a = encoding.encode_to_numpy("".join(good)).astype(np.int64)
         b = np.fromiter(chain.from_iterable(s for s, same in zip(seconds, spelled) if same), dtype=np.int64)
-        aligned = align(good, a, np.cumsum(a_length[a]), b, np.cumsum(b_length[b]))
+        aligned = align(good, a, np.cumsum(a_length[a]), b, np.cumsum(b_length[b]), *written)
         return dict.fromkeys(words) | dict(zip(good, aligned))
 
     return align_words
@@ -147,18 +160,15 @@ def text_aligner(first: str, second: bytes, digest: bool = False) -> Callable[[l
     nothing = (0, 0, 0, 0, "", b"", b"")
 
     def summed(words: list[str], parts: dict[str, Alignment | None]) -> tuple:
-        counts = Counter(words)
-        found = list(map(parts.__getitem__, counts))
-        if not words or None in found:
+        found = list(map(parts.__getitem__, words))
+        if not found or None in found:
             return nothing
-        times = np.fromiter(counts.values(), np.int64, len(counts))
-        sizes = np.frombuffer(b"".join([f[1] for f in found]), "<u4").reshape(-1, 4)
-        links = np.frombuffer(b"".join([f[2] for f in found]), "<u4")
-        pairs, at = np.unique(links, return_inverse=True)
-        held = np.bincount(at, np.repeat(times, sizes[:, 3])).astype("<u4")
-        groups = "".join([parts[w][0] for w in words])[:-1]
+        groups, sizes, links = zip(*found)
+        numbers = np.frombuffer(b"".join(sizes), "<u4").reshape(-1, 4).sum(axis=0).tolist()
+        pairs, times = np.unique(np.frombuffer(b"".join(links), "<u4"), return_counts=True)
+        groups = "".join(groups)[:-1]
         groups = sha256(groups.encode()).hexdigest() if digest else groups
-        return (*(times @ sizes).tolist(), groups, pairs.tobytes(), held.tobytes())
+        return (*numbers, groups, pairs.tobytes(), times.astype("<u4").tobytes())
 
     def aligned(texts: list[str]) -> list[tuple]:
         whole = [bool(UNSPLIT.search(t)) for t in texts]

@@ -13,9 +13,47 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aforo.sources.tables import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def order_statistics(df: DataFrame, group: str, value: str, shares: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group``, as an array ``quantiles`` in the order
+    of ``shares``: linear between the values at ``share * (n - 1)``. Nulls are left out.
+
+    Equal values are counted first. The counts are sorted by ranges over all tasks, and
+    each range starts at the number of values before it, so every value's rank is known
+    without any task holding a group's values.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_times"))
+    ranged = materialize(counts.repartitionByRange(group, value).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(group).agg(F.sum("_times").alias("_n"))
+    starts = (
+        ranged.groupBy(group, "_range")
+        .agg(F.sum("_times").alias("_sum"))
+        .select(group, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+        .join(totals, group)
+    )
+    inside = F.sum("_times").over(Window.partitionBy(group, "_range").orderBy(value))
+    ranked = ranged.withColumn("_end", inside).join(starts, [group, "_range"])
+    end, n = F.col("_start") + F.col("_end"), F.col("_n")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < end) & (rank >= end - F.col("_times")), F.col(value)))
+
+    places = [(n - 1) * share for share in shares]
+    sides = [(at(F.floor(p)).alias(f"_low{i}"), at(F.ceil(p)).alias(f"_high{i}")) for i, p in enumerate(places)]
+    found = ranked.groupBy(group).agg(F.first("_n").alias("_n"), *[c for pair in sides for c in pair])
+
+    def between(i: int) -> Column:
+        low, high, above = F.col(f"_low{i}"), F.col(f"_high{i}"), places[i] - F.floor(places[i])
+        return F.when(low == high, low).otherwise((1 - above) * low + above * high)
+
+    return found.select(group, F.array(*[between(i) for i in range(len(shares))]).alias("quantiles"))
+
+
 def describe_columns(
     df: DataFrame,
     cols: Sequence[str],
@@ -25,39 +63,27 @@ def describe_columns(
 ) -> DataFrame:
     """Per column (and group): count, mean, sample std, min, quartiles, max.
 
-    Quartiles interpolate linearly between order statistics at ``p (n - 1)``.
-    Spark's exact ``percentile`` keeps one count per distinct value and merges
-    partial buffers, so its memory follows the distinct values of a group,
-    not its rows; pass ``approx_accuracy`` for continuous data at scale to
-    use ``percentile_approx`` instead.
+    Quartiles interpolate linearly between order statistics at ``p (n - 1)``. They are
+    exact, from ranks counted over sorted ranges (``order_statistics``); pass
+    ``approx_accuracy`` to save that sort and use ``percentile_approx`` instead.
     """
     long = df.select(*keys, F.explode(F.array(*[F.struct(F.lit(c).alias("n"), F.col(c).cast("double").alias("x")) for c in cols])).alias("_c"))
-    long = long.select(*keys, F.col("_c.n").alias(name_col), F.col("_c.x").alias("x"))
-    if approx_accuracy:
-        q = F.percentile_approx("x", list(QUARTILES), approx_accuracy)
-    else:
-        q = F.percentile("x", F.array(*[F.lit(p) for p in QUARTILES]))
+    # Fields of a struct may be null and still be equal, so groups with null keys stay.
+    long = long.select(F.struct(*keys, F.col("_c.n").alias(name_col)).alias("_group"), F.col("_c.x").alias("x"))
     n = F.count("x")
-    agg = long.groupBy(*keys, name_col).agg(
+    stats = [
         n.alias("count"),
         F.avg("x").alias("mean"),
         F.when(n >= 2, F.stddev_samp("x")).alias("std"),
         F.min("x").alias("min"),
-        q.alias("_q"),
         F.max("x").alias("max"),
-    )
-    return agg.select(
-        *keys,
-        name_col,
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q75"),
-        "max",
-    )
+    ]
+    if approx_accuracy:
+        out = long.groupBy("_group").agg(*stats, F.percentile_approx("x", list(QUARTILES), approx_accuracy).alias("quantiles"))
+    else:
+        out = long.groupBy("_group").agg(*stats).join(order_statistics(long, "_group", "x", QUARTILES), "_group", "left")
+    quartiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(("q25", "median", "q75"))]
+    return out.select("_group.*", "count", "mean", "std", "min", *quartiles, "max")
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
@@ -84,15 +110,6 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str] =
     return agg.select(*keys, F.inline(entries))
 
 
-def ranked_counts(df: DataFrame, col: str, keys: Sequence[str] = (), count_col: str = "n") -> DataFrame:
-    """Row counts per value (within groups), ranked by count descending and
-    value ascending, with ``rank`` 1..n. The ranking window runs over the
-    already-aggregated counts, one row per distinct value."""
-    counts = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias(count_col))
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.desc(count_col), F.asc(col))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def top_k_frequent(df: DataFrame, col: str, k: int = 10, count_col: str = "n") -> DataFrame:
     """The ``k`` most frequent values with counts; ties by value ascending.
 
@@ -105,11 +122,6 @@ def top_k_frequent(df: DataFrame, col: str, k: int = 10, count_col: str = "n") -
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def top_k_per_group(df: DataFrame, col: str, keys: Sequence[str], k: int, count_col: str = "n") -> DataFrame:
-    """The ``k`` most frequent values of ``col`` within each group."""
-    return ranked_counts(df, col, keys, count_col).where(F.col("rank") <= k)
-
-
 def column_extent(df: DataFrame, spec: dict[str, str], keys: Sequence[str] = ()) -> DataFrame:
     """Minimum and maximum of columns, per group: ``spec`` maps an output
     name to ``min:column`` or ``max:column``."""

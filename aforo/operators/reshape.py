@@ -1,4 +1,4 @@
-"""Reshaping: long to map-valued wide rows, wide to long, stacking.
+"""Reshaping: long to map-valued wide rows, wide to long.
 
 Wide results are returned as one ``map<string, double>`` column instead of a
 column per series: the set of series is data, and a map keeps the schema
@@ -54,13 +54,6 @@ def pivot_to_map(
     return joined.select(*row_keys, cells.alias(out_col))
 
 
-def unpivot_columns(
-    df: DataFrame, ids: Sequence[str], cols: Sequence[str], name_col: str = "name", value_col: str = "value"
-) -> DataFrame:
-    """Wide -> long: one row per input row and column in ``cols``."""
-    return df.unpivot(list(ids), list(cols), name_col, value_col)
-
-
 def positional_unpivot(
     df: DataFrame, ids: Sequence[str], cols: Sequence[str], pos_col: str = "pos", value_col: str = "value"
 ) -> DataFrame:
@@ -68,12 +61,3 @@ def positional_unpivot(
     such as month columns of a year-by-month table. Null cells stay."""
     arr = F.array(*[F.col(c).cast("double") for c in cols])
     return df.select(*ids, F.posexplode(arr).alias("_p", value_col)).withColumn(pos_col, F.col("_p") + 1).drop("_p")
-
-
-def stack_frames(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate tables by column name, keeping duplicates; columns missing
-    from a table are null there."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

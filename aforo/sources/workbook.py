@@ -10,11 +10,18 @@ library.
 
 Each data row becomes ``values``: a map from header text (row one, trimmed)
 to the cell's text, so workbooks with different headers share one schema;
-callers project and type the columns they expect.
+callers project and type the columns they expect. A header that stands twice
+gets a number (``lluvia``, ``lluvia.1``), and cells without one are named by
+their column (``column_5``).
+
+A workbook keeps a date as a number of days; only the cell's format tells it
+from other numbers. Dates are given as ``2024-01-31``, with a time of day as
+``2024-01-31 06:30:00``, times alone as ``06:30:00``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -32,6 +39,10 @@ _NS = {
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 _CELL = re.compile(r"([A-Z]+)(\d+)")
+# Numbers of the built-in formats that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a format that are not its letters: quoted and escaped text, colours and conditions.
+_NOT_LETTERS = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]')
 
 
 def _column_number(ref: str) -> int:
@@ -46,6 +57,55 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def date_styles(styles: bytes) -> set[str]:
+    """The cell styles (by number) of a workbook that show dates or times."""
+    root = ElementTree.fromstring(styles)
+    own = {f.get("numFmtId"): f.get("formatCode", "") for f in root.findall("m:numFmts/m:numFmt", _NS)}
+
+    def shows_date(number: str) -> bool:
+        if number in own:
+            first = _NOT_LETTERS.sub("", own[number]).split(";")[0]
+            return "general" not in first.lower() and bool(re.search("[ymdhs]", first, re.IGNORECASE))
+        return int(number) in _DATE_FORMATS
+
+    return {str(i) for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if shows_date(xf.get("numFmtId", "0"))}
+
+
+def date_text(number: str, from_1904: bool = False) -> str:
+    """A workbook's day number as the date, date and time, or time that it shows; the
+    number itself where it is none.
+
+    Days count from 1900 (or 1904). The first count has a 29 February 1900, which there
+    never was, so earlier days are one further on.
+    """
+    try:
+        days = float(number)
+        first = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30 if days >= 60 else 31)
+        moment = first + dt.timedelta(seconds=round(days * 86400))
+    except (ValueError, OverflowError):
+        return number
+    if days < 0:
+        return number
+    if days < 1:
+        return moment.strftime("%H:%M:%S")
+    midnight = moment.time() == dt.time()
+    return moment.date().isoformat() if midnight else moment.isoformat(" ", "seconds")
+
+
+def header_names(first_row: list[str | None], width: int) -> list[str]:
+    """A name for each of ``width`` columns: its trimmed header, numbered where it stands
+    again, or ``column_`` and its number where it has none."""
+    names: list[str] = []
+    for i in range(width):
+        header = ((first_row[i] if i < len(first_row) else None) or "").strip() or f"column_{i + 1}"
+        name, n = header, 0
+        while name in names:
+            n += 1
+            name = f"{header}.{n}"
+        names.append(name)
+    return names
+
+
 def read_first_sheet(content: bytes) -> tuple[str, list[str], list[list[str | None]]]:
     """Decode one workbook: the first sheet's name, all sheet names, and its
     rows as lists of cell text (None for empty cells)."""
@@ -63,6 +123,9 @@ def read_first_sheet(content: bytes) -> tuple[str, list[str], list[list[str | No
             sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
         sheet = ElementTree.fromstring(z.read(part))
+        dates = date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in z.namelist() else set()
+    settings = book.find("m:workbookPr", _NS)
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
     rows = []
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
         cells: dict[int, str | None] = {}
@@ -79,6 +142,8 @@ def read_first_sheet(content: bytes) -> tuple[str, list[str], list[list[str | No
                 value = shared[int(v.text)]
             elif kind == "b":
                 value = "TRUE" if v.text == "1" else "FALSE"
+            elif kind in (None, "n") and c.get("s") in dates:
+                value = date_text(v.text, from_1904)
             else:
                 value = v.text
             cells[col] = value
@@ -99,7 +164,7 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sheet, names, rows = read_first_sheet(bytes(content))
             if not rows:
                 continue
-            header = [(h or "").strip() or f"column_{i + 1}" for i, h in enumerate(rows[0])]
+            header = header_names(rows[0], max(map(len, rows)))
             records = []
             for n, cells in enumerate(rows[1:], start=1):
                 values = {h: (cells[i] if i < len(cells) else None) for i, h in enumerate(header)}
@@ -120,6 +185,10 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "content")
     )
-    return files.mapInPandas(_decode, SCHEMA)
+    return decode_workbooks(files)
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """The same from a table with each workbook's ``path`` and bytes (``content``)."""
+    return files.select("path", "content").mapInPandas(_decode, SCHEMA)

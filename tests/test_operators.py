@@ -219,3 +219,13 @@ def test_profiling_options(spark):
     assert [r["p"] for r in profiling.distinct_values(df, "p", first=2).collect()] == ["a", "b"]
     pairs = [(r["column_a"], r["column_b"]) for r in profiling.correlation_matrix(df, ["x_a", "x_b", "y"], prefix="x_").collect()]
     assert pairs == [("x_a", "x_b")]
+
+
+def test_quartiles_of_many_different_values(spark):
+    """A million different values in one group, copies and null keys in others."""
+    many = spark.range(1_000_000).select(F.lit("many").alias("k"), (F.col("id") * 7919 % 1_000_000 / 8).alias("x"))
+    few = spark.createDataFrame([(None, 2.0)] * 5 + [(None, 9.0)] * 4 + [("none", None)], "k string, x double")
+    got = {r["k"]: tuple(r)[2:] for r in profiling.describe_columns(many.unionByName(few), ["x"], keys=["k"]).collect()}
+    assert got["many"][0] == 1_000_000 and got["many"][3:] == (0.0, 249_999.75 / 8, 499_999.5 / 8, 749_999.25 / 8, 999_999 / 8)
+    assert got[None][0] == 9 and got[None][3:] == (2.0, 2.0, 2.0, 9.0, 9.0)
+    assert got["none"] == (0, None, None, None, None, None, None, None)

@@ -59,3 +59,26 @@ def test_read_workbooks_folder(spark, tmp_folder):
         ("Datos", 1, {"Estación": "Sopó Sur", "Precipitación": "12.5", "ok": "TRUE"}),
         ("Datos", 2, {"Estación": "Tocancipá", "Precipitación": None, "ok": "FALSE"}),
     ]
+
+
+STYLES = (
+    f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy;@"/>'
+    '<numFmt numFmtId="165" formatCode="0.0 &quot;days&quot;"/><numFmt numFmtId="166" formatCode="[Red]#,##0"/></numFmts>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="166"/></cellXfs></styleSheet>'
+)
+DATED = (
+    '<row r="1"><c r="A1" t="inlineStr"><is><t>fecha</t></is></c><c r="B1" t="inlineStr"><is><t>lluvia</t></is></c>'
+    '<c r="C1" t="inlineStr"><is><t> lluvia </t></is></c></row>'
+    '<row r="2"><c r="A2" s="1"><v>45322</v></c><c r="B2" s="3"><v>45322</v></c><c r="C2" s="4"><v>7</v></c><c r="E2" s="2"><v>45322.25</v></c></row>'
+    '<row r="3"><c r="A3" s="1"><v>59</v></c><c r="B3"><v>1</v></c><c r="C3" s="1"><v>0.5</v></c><c r="E3" s="1"><v>1e99</v></c></row>'
+)
+
+
+def test_dates_repeated_headers_and_cells_beyond_the_header(spark, tmp_folder):
+    path = os.path.join(tmp_folder, "dated.xlsx")
+    write_book(path, [("Datos", "sheet1.xml", DATED)])
+    with zipfile.ZipFile(path, "a") as z:
+        z.writestr("xl/styles.xml", STYLES)
+    first, second = (r["values"] for r in read_workbooks(spark, tmp_folder).orderBy("row").collect())
+    assert first == {"fecha": "2024-01-31", "lluvia": "45322", "lluvia.1": "7", "column_4": None, "column_5": "2024-01-31 06:00:00"}
+    assert second == {"fecha": "1900-02-28", "lluvia": "1", "lluvia.1": "12:00:00", "column_4": None, "column_5": "1e99"}

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aforo.plans import climate, drinking_water, files, hydrology, macro, masters, publish, reservoirs, water_quality
+from aforo.plans import basins, climate, drinking_water, files, hydrology, macro, masters, publish, reservoirs, water_quality
 from aforo.streaming import river_levels
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "seasonal_mean_impute": reservoirs.seasonal_mean_impute,
     "mean_impute": reservoirs.mean_impute,
     "reservoir_region_check": reservoirs.reservoir_region_check,
+    "imputation_backtest": reservoirs.imputation_backtest,
     "monthly_mean": drinking_water.monthly_mean,
     "annual_mean": drinking_water.annual_mean,
     "describe_columns": drinking_water.describe_columns,
@@ -91,5 +92,12 @@ JOBS: dict[str, Job] = {
     "fused_master": masters.fused_master,
     "enriched_master": masters.enriched_master,
     "final_training_table": masters.final_training_table,
+    "basin_context_panel": basins.basin_context_panel,
+    "climate_phase_episodes": basins.climate_phase_episodes,
+    "basin_phase_response": basins.basin_phase_response,
+    "level_driver_lags": basins.level_driver_lags,
+    "knn_impute": basins.knn_impute,
+    "mice_impute": basins.mice_impute,
+    "basin_training_windows": basins.basin_training_windows,
     "publish_with_audits": publish.publish_with_audits,
 }

@@ -7,10 +7,10 @@ imputations run on one row per reservoir and month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aforo.functions.parsing import month_start
+from aforo.functions.parsing import month_index, month_start
 from aforo.operators import filters, impute, series
 from aforo.sources import reservoirs as src
 from aforo.sources.sinks import publish
@@ -67,6 +67,39 @@ def overall_fill(seasonal: DataFrame) -> DataFrame:
     return impute.mean_impute(seasonal, [CODE], "volume").select(CODE, "month", "volume")
 
 
+def backtest_fills(monthly: DataFrame) -> DataFrame:
+    """How far off each way of filling would be, per reservoir, with every known month
+    hidden in turn: ``monthly_mean`` (the same calendar month in other years), ``linear``
+    (between the known months around it, or the nearest one at an end) and
+    ``overall_mean``. A method skips months that it has nothing to estimate from.
+
+    Leaving one month out is a matter of sums and of the rows before and after, so
+    all estimates come from one pass over the series.
+    """
+    v = F.col("observed")
+    known = monthly.where(v.isNotNull()).withColumn("at", month_index("month"))
+
+    def mean_of_others(*keys: Column | str) -> Column:
+        own = Window.partitionBy(CODE, *keys)
+        return F.try_divide(F.sum(v).over(own) - v, F.count(v).over(own) - 1)
+
+    own = Window.partitionBy(CODE).orderBy("at")
+    before, after = (side(F.struct("at", v.alias("v"))).over(own) for side in (F.lag, F.lead))
+    share = (F.col("at") - before["at"]) / (after["at"] - before["at"])
+    line = before["v"] + (after["v"] - before["v"]) * share
+    methods = {
+        "monthly_mean": mean_of_others(F.month("month")),
+        "linear": F.coalesce(line, before["v"], after["v"]),
+        "overall_mean": mean_of_others(),
+    }
+    estimates = known.select(CODE, "observed", *[estimate.alias(name) for name, estimate in methods.items()])
+    named = F.inline(F.array(*[F.struct(F.lit(name).alias("method"), F.col(name).alias("estimate")) for name in methods]))
+    off = F.col("estimate") - v
+    return estimates.select(CODE, "observed", named).where(F.col("estimate").isNotNull()).groupBy(CODE, "method").agg(
+        F.count(F.lit(1)).alias("months"), F.avg(F.abs(off)).alias("mae"), F.sqrt(F.avg(off * off)).alias("rmse")
+    )
+
+
 def _typed(spark: SparkSession, root: str) -> DataFrame:
     return src.typed_reservoirs(read_table(spark, root, "reservoir_daily"))
 
@@ -148,3 +181,8 @@ def reservoir_region_check(spark: SparkSession, root: str) -> DataFrame:
     """Per region and day, whether the regional total equals the sum of its
     single reservoirs."""
     return region_consistency(_typed(spark, root))
+
+
+def imputation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The error of three ways of filling missing monthly volumes, per reservoir."""
+    return backtest_fills(monthly_on_calendar(_typed(spark, root)))

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "stations", "climate_monthly", "climate_payloads", "river_readings", "lab_results", "index_lines",
-    "index_wide", "reservoir_daily", "water_risk", "tap_samples", "file_listing",
+    "index_wide", "reservoir_daily", "water_risk", "tap_samples", "file_listing", "basin_links",
 ]
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
 
 import pandas as pd
@@ -41,44 +42,52 @@ def show_controls(text: str) -> str:
     return SHOW.sub("", text)
 
 
-def climb(messages: DataFrame) -> list[DataFrame]:
+def climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Every message's way up its tree, in jumps of 1, 2, 4, ... messages.
 
-    Each table joins the one before it with itself: ``up`` is where the jump ends (null
-    past the first message), ``depth`` and ``total`` are the number and scores of the
-    messages that it passes. In the last table every way has reached the top.
+    Returns the jumps of each length, from ``node`` to ``up``, and for each message with
+    a first one above it the number (``depth``) and scores (``total``) of the messages
+    from it to there. A round joins the ways that go on with all ways known so far, so
+    a way is only followed as long as it lasts.
     """
-    one = F.lit(1).cast("long")
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
-    jumps = [materialize(messages.select("tree", "node", F.col("parent").alias("up"), one.alias("depth"), score.alias("total")))]
-    most = jumps[0].count().bit_length()
-    while len(jumps) <= most and not jumps[-1].where(F.col("up").isNotNull()).isEmpty():
-        above = jumps[-1].select("tree", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("total").alias("_total"))
-        further = jumps[-1].join(above, ["tree", "up"], "left").select(
-            "tree",
-            "node",
-            F.col("_up").alias("up"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
+    start = messages.select("tree", "node", F.col("parent").alias("up"), F.lit(1).cast("long").alias("depth"), score.alias("total"))
+    ways, whole, jumps = materialize(start), [], []
+    most = ways.count().bit_length()
+    while True:
+        whole.append(ways.where(F.col("up").isNull()))
+        going = ways.where(F.col("up").isNotNull())
+        # Messages that answer each other in a circle never reach a first one.
+        if len(jumps) > most or going.isEmpty():
+            return jumps, reduce(DataFrame.unionByName, whole).drop("up")
+        jumps.append(going.select("tree", "node", "up"))
+        known = reduce(DataFrame.unionByName, [*whole, going])
+        above = known.select("tree", F.col("node").alias("up"), F.struct(F.col("up").alias("up"), "depth", "total").alias("above"))
+        ways = materialize(
+            going.join(above, ["tree", "up"], "left").select(
+                "tree",
+                "node",
+                F.col("above.up").alias("up"),
+                (F.col("depth") + F.coalesce("above.depth", F.lit(0))).alias("depth"),
+                (F.col("total") + F.coalesce("above.total", F.lit(0.0))).alias("total"),
+            )
         )
-        jumps.append(materialize(further))
-    return jumps
 
 
 def best_branches(messages: DataFrame, branches: int) -> DataFrame:
     """The messages of each tree's best branches: ``tree``, ``rank`` (from 1), ``depth``
     (from 1) and ``node``. The best have the highest mean score, then the least last node."""
-    *jumps, tops = climb(messages)
+    jumps, depths = climb(messages)
     answered = messages.select("tree", F.col("parent").alias("node"))
-    # Messages that answer each other in a circle never reach a top, and are left out.
-    ends = tops.where(F.col("up").isNull()).join(answered, ["tree", "node"], "left_anti")
+    ends = depths.join(answered, ["tree", "node"], "left_anti")
     by_score = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), "node")
-    ways = ends.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= branches).select("tree", "rank", "node")
-    # Each jump, longest first, doubles what is known of a way, until it is whole.
-    for jump in reversed(jumps):
-        both = F.explode(F.array_compact(F.array("node", "up")))
-        ways = ways.join(jump.select("tree", "node", "up"), ["tree", "node"]).select("tree", "rank", both.alias("node"))
-    return ways.join(tops.select("tree", "node", "depth"), ["tree", "node"])
+    best = ends.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= branches)
+    found = [materialize(best.select("tree", "rank", "node"))]
+    # Each jump doubles how far up from its end a branch is known.
+    for jump in jumps:
+        so_far = reduce(DataFrame.unionByName, found)
+        found.append(materialize(so_far.join(jump, ["tree", "node"]).select("tree", "rank", F.col("up").alias("node"))))
+    return reduce(DataFrame.unionByName, found).join(depths.select("tree", "node", "depth"), ["tree", "node"])
 
 
 def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:

@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -248,27 +249,48 @@ def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str = "text") -> DataFrame:
+def id_bytes(tokenizer: str) -> int:
+    """The bytes that every id of the tokenizer fits in: 2 or 4."""
+    return 2 if max(json.loads(tokenizer)["model"]["vocab"].values()) < 1 << 16 else 4
+
+
+def widen_ids(packed: pa.Array) -> pa.Array:
+    """Packed 16-bit numbers as packed 32-bit numbers, a whole batch at once."""
+    _, offsets, data = packed.buffers()
+    ends = np.frombuffer(offsets, "<i4", len(packed) + 1, 4 * packed.offset)
+    wide = np.frombuffer(data or b"", "<u2")[ends[0] // 2 : ends[-1] // 2].astype("<u4")
+    starts = ((ends - ends[0]) * 2).astype("<i4")
+    return pa.Array.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(starts), pa.py_buffer(wide)])
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str = "text", width: int = 4) -> DataFrame:
     """Tokenize ``text`` and cut what is longer than ``longest`` tokens.
 
     One row for each piece, with the columns of ``docs`` but the text and with
     ``piece`` (from 0), ``start`` (tokens before it), ``length`` and ``ids``
-    (packed little-endian 32-bit numbers), which replace columns of these
+    (packed little-endian numbers of ``width`` bytes), which replace columns of these
     names. Null and empty texts have one piece, the end mark.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
-    encode = per_task(lambda: word_encoder(shared.value), "binary", TEXTS)
+
+    def build() -> Callable[[list[str]], list[bytes]]:
+        encode = word_encoder(shared.value)
+        if width == 4:
+            return encode
+        return lambda texts: [np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes() for ids in encode(texts)]
+
+    encode = per_task(build, "binary", TEXTS)
     encoded = docs.select(*kept, encode(text_of(text)).alias("ids"))
-    tokens = (F.octet_length("ids") / 4).cast("int")
+    tokens = (F.octet_length("ids") / width).cast("int")
     cut = encoded.select(*kept, "ids", F.explode(F.sequence(F.lit(0), F.floor((tokens - 1) / longest))).alias("piece"))
-    part = F.substring("ids", (F.col("piece") * longest * 4 + 1).cast("int"), F.lit(longest * 4))
+    part = F.substring("ids", (F.col("piece") * longest * width + 1).cast("int"), F.lit(longest * width))
     return cut.select(
         *kept,
         F.col("piece").cast("int").alias("piece"),
         (F.col("piece") * longest).cast("long").alias("start"),
-        (F.octet_length(part) / 4).cast("long").alias("length"),
+        (F.octet_length(part) / width).cast("long").alias("length"),
         part.alias("ids"),
     )
 
@@ -276,9 +298,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str =
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4096) -> DataFrame:
     """Place the documents' tokens in sequences: one row for each piece, with its
     ``ids`` (packed little-endian 32-bit numbers), which go to ``offset`` of
-    ``sequence_id``."""
+    ``sequence_id``. Until they are placed the ids are kept in as few bytes as they need."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(docs.select("doc_id", "text"), tokenizer_file, capacity), "length", capacity)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        width = id_bytes(file.read())
+    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file, capacity, width=width)
+    packed = pack(pieces, "length", capacity)
+    return packed if width == 4 else packed.withColumn("ids", F.arrow_udf(widen_ids, "binary")("ids"))
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

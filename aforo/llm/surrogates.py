@@ -54,8 +54,9 @@ _ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 _GAP = rf"[ -](?!{_ADDRESS})"
 _GENDER_OF = {title: gender for gender, titles in TITLES.items() for title in titles}
 ENTITY = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    rf"|(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:(?:{_GAP}|\.)?\d{{2,4}}){{2,4}}(?!\d))"
+    # Tried only where a run of such letters begins, so long words are read once.
+    r"(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)"
+    rf"|(?P<phone>\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:(?:{_GAP}|\.)?\d{{2,4}}){{2,4}}(?!\d|[\w.+-]*+@))"
     rf"|(?<![\w.])(?P<address>{_ADDRESS})"
     rf"|(?<![\w-])(?P<card>\d(?:(?:{_GAP})?\d){{12,18}})(?![\w-])"
     r"|\b(?P<key>AKIA[0-9A-Z]{16})\b"
@@ -106,11 +107,12 @@ def _valid_card(digits: str) -> bool:
 def draw_surrogate(key: bytes, kind: str, gender: str, value: str, draw: int = 0) -> str:
     """The surrogate of ``value``; each ``draw`` gives another one."""
     entity = same_entity(kind, gender, value)
+    key = key if len(key) <= 64 else hashlib.blake2b(key).digest()
 
     def numbers() -> Iterator[int]:
         block = 0
         while True:
-            yield from hashlib.blake2b(f"{draw}:{block}:{entity}".encode(), key=key[:64]).digest()
+            yield from hashlib.blake2b(f"{draw}:{block}:{entity}".encode(), key=key).digest()
             block += 1
 
     stream = numbers()

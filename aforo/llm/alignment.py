@@ -138,15 +138,15 @@ def word_aligner(first: str, second: bytes) -> Callable[[list[str]], dict[str, A
         return [f if w[0] == " " else f[1:] for w, f in zip(words, found)]
 
     def align_words(words: list[str]) -> dict[str, Alignment | None]:
+        if not words:
+            return {}
         seconds = encode_second(words)
-        spelled = [b"".join(map(b_bytes.__getitem__, s)) == w.encode() for w, s in zip(words, seconds)]
-        good = [w for w, same in zip(words, spelled) if same]
-        if not good:
-            return dict.fromkeys(words)
-        a = encoding.encode_to_numpy("".join(good)).astype(np.int64)
-        b = np.fromiter(chain.from_iterable(s for s, same in zip(seconds, spelled) if same), dtype=np.int64)
-        aligned = align(good, a, np.cumsum(a_length[a]), b, np.cumsum(b_length[b]), *written)
-        return dict.fromkeys(words) | dict(zip(good, aligned))
+        b = np.fromiter(chain.from_iterable(seconds), dtype=np.int64)
+        if b"".join(map(b_bytes.__getitem__, b.tolist())) != "".join(words).encode():
+            good = [w for w, s in zip(words, seconds) if b"".join(map(b_bytes.__getitem__, s)) == w.encode()]
+            return dict.fromkeys(words) | align_words(good)
+        a = encoding.encode_to_numpy("".join(words)).astype(np.int64)
+        return dict(zip(words, align(words, a, np.cumsum(a_length[a]), b, np.cumsum(b_length[b]), *written)))
 
     return align_words
 

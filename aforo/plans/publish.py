@@ -73,6 +73,8 @@ def publish_with_audits(spark: SparkSession, root: str) -> DataFrame:
     for name, (df, parts) in tables.items():
         path = publish(df, out, name, partition_by=parts)
         written = spark.read.parquet(path).select(*df.columns)
+        if name == "climate_master":
+            publish(climate.audit_master(written, stations), out, "climate_master_audit")
         row = table_audit(written, name, path)
         rows = row if rows is None else rows.unionByName(row)
     audit_path = publish(rows, out, "publish_audit")

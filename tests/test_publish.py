@@ -29,6 +29,8 @@ def test_publish_with_audits(spark, data_dir):
     widths = {"climate_master": 3, "river_level_series": 4, "water_quality_matrix": 3, "climate_index_series": 3}
     assert set(audit) == set(widths)
     out = output_dir(spark)
+    basins = read_published(spark, out, "climate_master_audit").select("basin_code", "rows").collect()
+    assert audit["climate_master"]["rows"] == sum(r["rows"] for r in basins) and len(basins) > 1
     for name, width in widths.items():
         rows = [tuple(r) for r in read_published(spark, out, name).select(*JOBS[name](spark, tables).columns).collect()]
         a = audit[name]

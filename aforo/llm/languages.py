@@ -10,12 +10,12 @@ is, and from how many bits on a text is in none of the languages.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
@@ -30,7 +30,8 @@ ORDER = 4
 REMEMBERED = 400_000
 # Texts whose new words are scored together.
 BLOCK = 256
-LETTERS = re.compile(r"[^\W\d_]+")
+# A letter with the letters and marks after it: signs such as ½ and ② are none.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 RESULT = StructType(
     [
         StructField("lang", StringType()),

@@ -5,6 +5,7 @@ import time
 import numpy as np
 import pyarrow as pa
 
+from aforo.llm.languages import LETTERS
 from aforo.llm.packing import widen_ids
 from aforo.llm.surrogates import draw_surrogate, find_entities
 
@@ -28,3 +29,8 @@ def test_widened_ids_keep_their_rows():
     for batch in (pa.array(rows, pa.binary()), pa.array([b"xy", *rows], pa.binary())[1:], pa.array([], pa.binary())):
         wide = widen_ids(batch).to_pylist()
         assert wide == [np.frombuffer(r, "<u2").astype("<u4").tobytes() for r in batch.to_pylist()]
+
+
+def test_signs_are_no_letters_and_marks_stay_in_words():
+    assert LETTERS.findall("½ ²③ 12_ ⅷ") == []
+    assert LETTERS.findall("नमस्ते l'été_x สวัสดี") == ["नमस्ते", "l", "été", "x", "สวัสดี"]

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
@@ -249,18 +250,21 @@ def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
-def id_bytes(tokenizer: str) -> int:
+def id_bytes(tokenizer_file: str) -> int:
     """The bytes that every id of the tokenizer fits in: 2 or 4."""
-    return 2 if max(json.loads(tokenizer)["model"]["vocab"].values()) < 1 << 16 else 4
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return 2 if max(json.load(file)["model"]["vocab"].values()) < 1 << 16 else 4
+
+
+def checksums(width: int) -> Callable[[pa.Array], pa.Array]:
+    """A function from packed ids of ``width`` bytes to the CRC-32 of the same ids as
+    32-bit numbers."""
 
+    def of(packed: pa.Array) -> pa.Array:
+        ids = (np.frombuffer(row.as_buffer(), f"<u{width}") for row in packed)
+        return pa.array([zlib.crc32(row.astype("<u4")) for row in ids], pa.int64())
 
-def widen_ids(packed: pa.Array) -> pa.Array:
-    """Packed 16-bit numbers as packed 32-bit numbers, a whole batch at once."""
-    _, offsets, data = packed.buffers()
-    ends = np.frombuffer(offsets, "<i4", len(packed) + 1, 4 * packed.offset)
-    wide = np.frombuffer(data or b"", "<u2")[ends[0] // 2 : ends[-1] // 2].astype("<u4")
-    starts = ((ends - ends[0]) * 2).astype("<i4")
-    return pa.Array.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(starts), pa.py_buffer(wide)])
+    return of
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str = "text", width: int = 4) -> DataFrame:
@@ -295,20 +299,24 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str =
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4096) -> DataFrame:
+def word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4096, width: int = 4
+) -> DataFrame:
     """Place the documents' tokens in sequences: one row for each piece, with its
-    ``ids`` (packed little-endian 32-bit numbers), which go to ``offset`` of
-    ``sequence_id``. Until they are placed the ids are kept in as few bytes as they need."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(tokenizer_file, encoding="utf-8") as file:
-        width = id_bytes(file.read())
-    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file, capacity, width=width)
-    packed = pack(pieces, "length", capacity)
-    return packed if width == 4 else packed.withColumn("ids", F.arrow_udf(widen_ids, "binary")("ids"))
+    ``ids`` (packed little-endian numbers of ``width`` bytes), which go to ``offset``
+    of ``sequence_id``. A ``width`` of ``id_bytes`` moves and stores the least."""
+    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file or word_tokenizer(), capacity, width=width)
+    return pack(pieces, "length", capacity)
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where all documents' tokens lie in sequences of at most 4096, with a
     checksum in the place of each piece's ids."""
-    packed = pack_documents(read_table(spark, tables, "documents"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    width = id_bytes(word_tokenizer())
+    packed = pack_documents(read_table(spark, tables, "documents"), width=width)
+    checksum = F.arrow_udf(checksums(width), "long")("ids")
+    return packed.select("doc_id", "piece", "start", "length", checksum.alias("ids_crc32"), "sequence_id", "offset")

@@ -19,17 +19,15 @@ from __future__ import annotations
 import json
 import os
 import re
-import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -256,15 +254,9 @@ def id_bytes(tokenizer_file: str) -> int:
         return 2 if max(json.load(file)["model"]["vocab"].values()) < 1 << 16 else 4
 
 
-def checksums(width: int) -> Callable[[pa.Array], pa.Array]:
-    """A function from packed ids of ``width`` bytes to the CRC-32 of the same ids as
-    32-bit numbers."""
-
-    def of(packed: pa.Array) -> pa.Array:
-        ids = (np.frombuffer(row.as_buffer(), f"<u{width}") for row in packed)
-        return pa.array([zlib.crc32(row.astype("<u4")) for row in ids], pa.int64())
-
-    return of
+def widen_ids(ids: str) -> Column:
+    """Packed 16-bit numbers as packed 32-bit numbers: two zero bytes follow each."""
+    return F.unhex(F.regexp_replace(F.hex(ids), "(?<id>.{4})", "${id}0000"))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str = "text", width: int = 4) -> DataFrame:
@@ -318,5 +310,5 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     checksum in the place of each piece's ids."""
     width = id_bytes(word_tokenizer())
     packed = pack_documents(read_table(spark, tables, "documents"), width=width)
-    checksum = F.arrow_udf(checksums(width), "long")("ids")
-    return packed.select("doc_id", "piece", "start", "length", checksum.alias("ids_crc32"), "sequence_id", "offset")
+    ids = widen_ids("ids") if width == 2 else F.col("ids")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "offset")

@@ -1,13 +1,11 @@
 """Very long words and keys, and packed ids. All texts are made up."""
 
 import time
-import zlib
 
 import numpy as np
-import pyarrow as pa
 
 from aforo.llm.languages import LETTERS
-from aforo.llm.packing import checksums
+from aforo.llm.packing import widen_ids
 from aforo.llm.surrogates import draw_surrogate, find_entities
 
 
@@ -25,12 +23,11 @@ def test_long_keys_count_to_their_end():
     assert len({draw_surrogate(key, "address", "", "10.0.0.1") for key in keys}) == 4
 
 
-def test_checksums_are_those_of_wide_ids():
-    ids = [np.arange(n) for n in (0, 3, 0, 70, 1)]
-    want = [zlib.crc32(row.astype("<u4").tobytes()) for row in ids]
-    for width in (2, 4):
-        packed = pa.array([b"wxyz", *(row.astype(f"<u{width}").tobytes() for row in ids)], pa.binary())[1:]
-        assert checksums(width)(packed).to_pylist() == want
+def test_widened_ids(spark):
+    ids = [np.array(row) for row in ([], [0, 1, 2600, 65535], range(5000))]
+    packed = spark.createDataFrame([(i, bytearray(row.astype("<u2").tobytes())) for i, row in enumerate(ids)], "i int, ids binary")
+    wide = packed.select("i", widen_ids("ids").alias("ids")).orderBy("i").collect()
+    assert [bytes(r["ids"]) for r in wide] == [row.astype("<u4").tobytes() for row in ids]
 
 
 def test_signs_are_no_letters_and_marks_stay_in_words():

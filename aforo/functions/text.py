@@ -22,6 +22,11 @@ def fold_names(c: str | Column) -> Column:
     return F.translate(F.upper(col(c)), ACUTE_VOWELS, PLAIN_VOWELS)
 
 
+def trim_space(c: str | Column) -> Column:
+    """Drop white space of any kind, tabs and line ends included, around a text."""
+    return F.btrim(col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def percent_decode(c: str | Column) -> Column:
     """Decode ``%XY`` escapes as UTF-8 bytes.
 

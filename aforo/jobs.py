@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aforo.plans import basins, climate, drinking_water, files, hydrology, macro, masters, publish, reservoirs, water_quality
+from aforo.plans import basins, climate, drinking_water, files, forecasts, hydrology, macro, masters, publish, reservoirs, water_quality
 from aforo.streaming import river_levels
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "correlation_matrix": climate.correlation_matrix,
     "climate_payload_flatten": climate.climate_payload_flatten,
     "payload_latest_fetch": climate.payload_latest_fetch,
+    "station_climate_record": climate.station_climate_record,
     "river_readings_ingest": hydrology.river_readings_ingest,
     "coerce_numeric": hydrology.coerce_numeric,
     "coerce_timestamp": hydrology.coerce_timestamp,
@@ -44,6 +45,7 @@ JOBS: dict[str, Job] = {
     "ordered_head": hydrology.ordered_head,
     "approx_quartiles": hydrology.approx_quartiles,
     "outlier_cap_p99": hydrology.outlier_cap_p99,
+    "high_water_events": hydrology.high_water_events,
     "zscore_scale": hydrology.zscore_scale,
     "lookback_windows": hydrology.lookback_windows,
     "train_validation_split": hydrology.train_validation_split,
@@ -62,6 +64,9 @@ JOBS: dict[str, Job] = {
     "target_correlation_rank": water_quality.target_correlation_rank,
     "water_quality_matrix": water_quality.water_quality_matrix,
     "water_quality_panel": water_quality.water_quality_panel,
+    "lab_results_ingest": water_quality.lab_results_ingest,
+    "detection_limit_effect": water_quality.detection_limit_effect,
+    "river_quality_profile": water_quality.river_quality_profile,
     "climate_index_series": macro.climate_index_series,
     "climate_index_from_table": macro.climate_index_from_table,
     "unpivot_months": macro.unpivot_months,
@@ -85,6 +90,7 @@ JOBS: dict[str, Job] = {
     "enrich_by_year": drinking_water.enrich_by_year,
     "drinking_water_matrix": drinking_water.drinking_water_matrix,
     "minmax_scale_numeric": drinking_water.minmax_scale_numeric,
+    "risk_index_validation": drinking_water.risk_index_validation,
     "raw_file_manifest": files.raw_file_manifest,
     "fuse_layers_outer": masters.fuse_layers_outer,
     "enrich_by_month": masters.enrich_by_month,
@@ -93,11 +99,13 @@ JOBS: dict[str, Job] = {
     "enriched_master": masters.enriched_master,
     "final_training_table": masters.final_training_table,
     "basin_context_panel": basins.basin_context_panel,
+    "basin_monthly_report": basins.basin_monthly_report,
     "climate_phase_episodes": basins.climate_phase_episodes,
     "basin_phase_response": basins.basin_phase_response,
     "level_driver_lags": basins.level_driver_lags,
     "knn_impute": basins.knn_impute,
     "mice_impute": basins.mice_impute,
     "basin_training_windows": basins.basin_training_windows,
+    "forecast_baselines": forecasts.forecast_baselines,
     "publish_with_audits": publish.publish_with_audits,
 }

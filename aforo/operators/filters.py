@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aforo.functions.text import fold_names
+from aforo.functions.text import fold_names, trim_space
 
 
 def box_filter(df: DataFrame, lat: str, lon: str, lat_range: tuple[float, float], lon_range: tuple[float, float]) -> DataFrame:
@@ -35,7 +35,7 @@ def keyword_filter(df: DataFrame, col: str, keywords: Sequence[str], fold: bool
 def membership_filter(df: DataFrame, col: str, values: Sequence[str], trim: bool = True) -> DataFrame:
     """Rows whose value (trimmed of surrounding spaces when ``trim``) equals
     one of ``values`` exactly; case and accents matter."""
-    c = F.trim(F.col(col)) if trim else F.col(col)
+    c = trim_space(col) if trim else F.col(col)
     return df.where(c.isin(list(values)))
 
 

@@ -175,6 +175,35 @@ def training_windows(filled: DataFrame, length: int = 12, cutoff: str = "2023-12
     return samples.where((F.size("window") == length) & F.col("target").isNotNull()).select("*", split)
 
 
+def against_earlier_years(panel: DataFrame) -> DataFrame:
+    """Every known value of the panel beside the basin's values of the same calendar month
+    in earlier years: their number and mean, and how many were higher and lower.
+
+    Values are compared to six decimals. Later months never change a row.
+    """
+    named = F.inline(F.array(*[F.struct(F.lit(m).alias("indicator"), F.col(m).alias("value")) for m in MEASURES]))
+    values = panel.select(BASIN, "month", named).where(F.col("value").isNotNull())
+    same_month = Window.partitionBy(BASIN, "indicator", F.month("month")).orderBy("month")
+    earlier = same_month.rowsBetween(Window.unboundedPreceding, -1)
+    rows = values.withColumns(
+        {
+            "normal": F.avg("value").over(earlier),
+            "_now": F.round("value", 6),
+            "_then": F.collect_list(F.round("value", 6)).over(earlier),
+        }
+    )
+    return rows.select(
+        BASIN,
+        "month",
+        "indicator",
+        "value",
+        "normal",
+        F.size("_then").alias("years"),
+        F.size(F.filter("_then", lambda x: x > F.col("_now"))).alias("higher"),
+        F.size(F.filter("_then", lambda x: x < F.col("_now"))).alias("lower"),
+    )
+
+
 # ------------------------------------------------------------------- queries
 
 
@@ -196,6 +225,12 @@ def basin_context_panel(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def basin_monthly_report(spark: SparkSession, root: str) -> DataFrame:
+    """What is unusual in each basin's months, next to earlier years; published."""
+    path = publish(against_earlier_years(build_panel(spark, root)), output_dir(spark), "basin_monthly_report")
+    return spark.read.parquet(path)
+
+
 def climate_phase_episodes(spark: SparkSession, root: str) -> DataFrame:
     """El Niño and La Niña episodes of each climate index source."""
     return phase_episodes(read_table(spark, root, "index_wide"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.parsing import key_to_month, nan_to_null, valid_year_month, year_month_key, year_month_to_date
+from aforo.functions.text import trim_space
 from aforo.operators import profiling, reshape, scaling, series
 from aforo.sources import payloads as payloads_src
 from aforo.sources.sinks import publish
@@ -181,11 +182,28 @@ def identical_pairs(clean: DataFrame) -> DataFrame:
 def stack_named(clean: DataFrame, stations: DataFrame) -> DataFrame:
     """Clean rows of all stations, tagged with the trimmed station name and
     month date; duplicates kept, unlisted stations named null."""
-    names = stations.select(STATION, F.trim("station_name").alias("station_name"))
+    names = stations.select(STATION, trim_space("station_name").alias("station_name"))
     out = clean.join(names, STATION, "left")
     return out.select(STATION, "station_name", KEY, key_to_month(KEY).alias("month"), *MEASURES)
 
 
+def merged_record(clean: DataFrame, flat: DataFrame) -> DataFrame:
+    """One row per station and month from workbook rows and flattened payloads.
+
+    Each measure is chosen by itself: the last loaded workbook value, else the last
+    fetched payload value, the larger one of a tie. ``from_payload`` counts the measures
+    that payloads gave. One aggregation over both sources, so repeats change nothing.
+    """
+    rows = clean.select(STATION, KEY, *MEASURES, F.lit(True).alias("_own"), F.col("loaded_at").alias("_at")).unionByName(
+        flat.select(STATION, KEY, *MEASURES, F.lit(False).alias("_own"), F.col("fetched_at").alias("_at"))
+    )
+    best = [F.max(F.when(F.col(m).isNotNull(), F.struct("_own", "_at", F.col(m).alias("value")))).alias(m) for m in MEASURES]
+    filled = sum((F.coalesce(~F.col(f"{m}._own"), F.lit(False)).cast("int") for m in MEASURES), F.lit(0))
+    return rows.groupBy(STATION, KEY).agg(*best).select(
+        STATION, KEY, *[F.col(f"{m}.value").alias(m) for m in MEASURES], filled.alias("from_payload")
+    )
+
+
 # ------------------------------------------------------------------- queries
 
 
@@ -297,3 +315,11 @@ def payload_latest_fetch(spark: SparkSession, root: str) -> DataFrame:
     flat = payloads_src.flatten_payloads(payloads, ("payload_id", "station_code", "fetched_at"))
     out = payloads_src.latest_fetch(flat)
     return out.select(STATION, KEY, "month", *MEASURES, "fetches")
+
+
+def station_climate_record(spark: SparkSession, root: str) -> DataFrame:
+    """One monthly record per station, workbook gaps filled from its payloads; published."""
+    flat = payloads_src.flatten_payloads(read_table(spark, root, "climate_payloads"), (STATION, "fetched_at"))
+    record = merged_record(clean_climate(read_table(spark, root, "climate_monthly")), flat)
+    path = publish(record, output_dir(spark), "station_climate_record")
+    return spark.read.parquet(path)

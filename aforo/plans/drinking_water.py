@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.parsing import feed_timestamp
-from aforo.functions.text import fold_names
+from aforo.functions.text import fold_names, trim_space
 from aforo.operators import filters, profiling, scaling, series
 from aforo.sources.sinks import publish
 from aforo.sources.tables import output_dir, read_table
@@ -22,6 +22,8 @@ TARGET_MUNICIPALITIES = ["Montebajo, D.C.", "Tamarí", "Pueblo Ámbar", "Cañave
 # The same municipalities as folded search terms.
 TARGET_TERMS = ["MONTEBAJO", "TAMARI", "PUEBLO AMBAR", "CAÑAVERDE"]
 EXTRACT_LIMIT = 20000
+# The name under which the risk table stores a department's total.
+DEPARTMENT_TOTAL = "#TODOS"
 
 
 # ---------------------------------------------------------------- transforms
@@ -52,6 +54,24 @@ def with_annual_means(risk: DataFrame, taps: DataFrame) -> DataFrame:
     return risk.join(annual_means(taps), "year", "left")
 
 
+def risk_against_samples(risk: DataFrame, taps: DataFrame) -> DataFrame:
+    """Per year and official risk level: how many municipalities have it, how many of
+    them were sampled at the tap, and what the samples say.
+
+    Each municipality counts once, however many samples it has. Names match by their
+    folded, trimmed form; department totals are left out.
+    """
+    name = trim_space(fold_names("municipality")).alias("_name")
+    measured = sample_year(taps).groupBy(name, "year").agg(F.avg("ph").alias("ph"), F.avg("residual_chlorine").alias("chlorine"))
+    rated = risk.where(trim_space("municipality") != DEPARTMENT_TOTAL).select(name, "year", "risk_level", "irca")
+    rows = rated.join(measured.withColumn("_sampled", F.lit(True)), ["_name", "year"], "left")
+    return rows.groupBy("year", "risk_level").agg(
+        F.count(F.lit(1)).alias("municipalities"),
+        F.count("_sampled").alias("sampled"),
+        *[F.avg(c).alias(c) for c in ("irca", "ph", "chlorine")],
+    )
+
+
 def folded_names(risk: DataFrame) -> DataFrame:
     names = risk.select("municipality").distinct()
     return names.select("municipality", fold_names("municipality").alias("folded"))
@@ -163,3 +183,8 @@ def drinking_water_matrix(spark: SparkSession, root: str) -> DataFrame:
 def minmax_scale_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Every numeric column of the risk table scaled to [0, 1]."""
     return scaling.minmax_scale_numeric(_risk(spark, root))
+
+
+def risk_index_validation(spark: SparkSession, root: str) -> DataFrame:
+    """The official risk level against measured tap water of the same place and year."""
+    return risk_against_samples(read_table(spark, root, "water_risk"), read_table(spark, root, "tap_samples"))

@@ -16,7 +16,7 @@ from aforo.functions.parsing import decimal_text, feed_timestamp, month_end, mon
 from aforo.operators import audits, profiling, scaling, series
 from aforo.sources import river
 from aforo.sources.sinks import publish
-from aforo.sources.tables import output_dir, read_table
+from aforo.sources.tables import output_dir, read_table, stored
 
 STATION = "station_code"
 
@@ -24,6 +24,11 @@ STATION = "station_code"
 # 1/APPROX_ACCURACY of the gauge's count.
 APPROX_ACCURACY = 10000
 
+# High water is above the level that this percentage of a gauge's readings keep to;
+# readings at most so many hours apart are one event.
+USUAL_PERCENT = 95
+EVENT_HOURS = 72
+
 
 # ---------------------------------------------------------------- transforms
 
@@ -89,6 +94,56 @@ def split_samples(samples: DataFrame, cutoff: str = "2023-12-31") -> DataFrame:
     return samples.select(STATION, "month_end", split.alias("split"))
 
 
+def readings_in_metres(raw: DataFrame) -> DataFrame:
+    """Valid readings as ``level`` in metres, impossible levels left out, repeats kept."""
+    metres = F.round(F.when(F.col("unit") == "cm", F.col("value") / 100).otherwise(F.col("value")), 5)
+    rows = river.valid_rows(raw).select("reading_id", STATION, "observed_at", metres.alias("level"))
+    return river.under_ceiling(rows, "level")
+
+
+def usual_levels(levels: DataFrame, percent: int = USUAL_PERCENT) -> DataFrame:
+    """Per gauge the smallest level (``threshold``) that at least ``percent`` of its
+    readings do not exceed. Exact, from running counts over the distinct levels, of which
+    a gauge has a bounded number however many readings it has."""
+    counts = levels.groupBy(STATION, "level").agg(F.count(F.lit(1)).alias("n"))
+    gauge = Window.partitionBy(STATION)
+    reached = F.sum("n").over(gauge.orderBy("level")) * 100 >= F.sum("n").over(gauge) * percent
+    return counts.withColumn("_reached", reached).where("_reached").groupBy(STATION).agg(F.min("level").alias("threshold"))
+
+
+def high_water(levels: DataFrame, thresholds: DataFrame, hours: int = EVENT_HOURS) -> DataFrame:
+    """Events of readings above their gauge's threshold: a reading more than ``hours``
+    (at least 24) after the gauge's high reading before it begins a new one.
+
+    A day's high readings always belong together, so they are summed up by gauge and day
+    first; the search for gaps then orders days, not readings, even of the busiest gauge.
+    Copies of a reading are dropped after the threshold has left few rows.
+    """
+    if hours < 24:
+        raise ValueError("readings of one day must belong to one event")
+    high = levels.join(thresholds, STATION).where(F.col("level") > F.col("threshold")).distinct()
+    # The least of these is the highest level at its earliest time.
+    top = F.struct((-F.col("level")).alias("below"), F.col("observed_at").alias("at"))
+    days = high.groupBy(STATION, "threshold", F.to_date("observed_at").alias("_day")).agg(
+        F.min("observed_at").alias("start_at"),
+        F.max("observed_at").alias("end_at"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min(top).alias("_top"),
+    )
+    gauge = Window.partitionBy(STATION).orderBy("_day")
+    apart = F.col("start_at") - F.lag("end_at").over(gauge) > F.make_dt_interval(hours=F.lit(hours))
+    begins = days.withColumn("_begins", F.coalesce(apart, F.lit(True)).cast("int"))
+    events = begins.withColumn("_event", F.sum("_begins").over(gauge)).groupBy(STATION, "threshold", "_event").agg(
+        F.min("start_at").alias("start_at"),
+        F.max("end_at").alias("end_at"),
+        F.sum("readings").alias("readings"),
+        F.min("_top").alias("_top"),
+    )
+    return events.select(
+        STATION, "start_at", "end_at", "readings", "threshold", (-F.col("_top.below")).alias("peak"), F.col("_top.at").alias("peak_at")
+    )
+
+
 # ------------------------------------------------------------------- queries
 
 
@@ -225,10 +280,16 @@ def outlier_cap_p99(spark: SparkSession, root: str) -> DataFrame:
     """Cap each gauge's valid readings at its approximate 99th percentile."""
     valid = river.valid_readings(_raw(spark, root), ["reading_id", STATION, "value"])
     p99 = valid.groupBy(STATION).agg(F.percentile_approx("value", 0.99, APPROX_ACCURACY).alias("p99"))
-    out = valid.join(p99, STATION, "inner")
+    out = valid.join(stored(p99), STATION, "inner")
     return out.select("reading_id", STATION, "value", "p99", F.least("value", "p99").alias("capped"))
 
 
+def high_water_events(spark: SparkSession, root: str) -> DataFrame:
+    """When each gauge had high water, for how long and how high it rose."""
+    levels = readings_in_metres(_raw(spark, root))
+    return high_water(levels, stored(usual_levels(levels.distinct())))
+
+
 def zscore_scale(spark: SparkSession, root: str) -> DataFrame:
     """Each gauge's filled monthly level as z-scores over its series."""
     z = scaling.zscore_over(build_river_level_series(spark, root), [STATION], "level")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.parsing import clean_numeric_text, feed_day, feed_timestamp, key_to_month, month_start
+from aforo.functions.text import trim_space
 from aforo.operators import impute, scaling, series
 from aforo.plans import climate, hydrology, macro, water_quality
 from aforo.sources import river
@@ -59,7 +60,7 @@ def level_layer(raw_readings: DataFrame, stations: DataFrame) -> DataFrame:
 def ph_layer(lab: DataFrame, stations: DataFrame, parameter: str = PH_PARAMETER) -> DataFrame:
     """Mean pH per basin and month of sampling (results read with detection
     limits and decimal commas)."""
-    rows = lab.where(F.trim("parameter") == parameter).select(
+    rows = lab.where(trim_space("parameter") == parameter).select(
         STATION, month_start(feed_timestamp("sample_date")).alias("month"), clean_numeric_text("result").alias("value")
     )
     rows = rows.where(F.col("month").isNotNull()).join(stations.select(STATION, BASIN), STATION, "inner")

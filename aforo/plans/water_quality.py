@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aforo.functions.parsing import clean_numeric_text, decimal_text, feed_timestamp, month_end, month_index, month_start
-from aforo.functions.text import fold_names
+from aforo.functions.text import fold_names, trim_space
 from aforo.operators import audits, filters, profiling, series
+from aforo.sources import laboratory
 from aforo.sources.sinks import publish
 from aforo.sources.tables import output_dir, read_table
 
@@ -110,7 +111,7 @@ def river_matrix(lab: DataFrame, keyword: str = MATRIX_KEYWORD, k: int = TOP_K)
 def body_panel(lab: DataFrame, k: int = TOP_K) -> DataFrame:
     """The monthly matrix of every water body at once, bodies named by their
     folded, trimmed text."""
-    rows = lab.withColumn("body", F.trim(fold_names("water_body"))).where(F.col("body").isNotNull())
+    rows = lab.withColumn("body", trim_space(fold_names("water_body"))).where(F.col("body").isNotNull())
     return quality_panel(rows, "body", k)
 
 
@@ -140,6 +141,52 @@ def rank_by_correlation(lab: DataFrame, target: str = DISSOLVED_OXYGEN, top: int
     return top_rows.unionByName(bottom_rows).select("parameter", "position", F.col("rank").cast("int"), "r")
 
 
+def limit_effect(lab: DataFrame) -> DataFrame:
+    """Per body, parameter and month: the mean with detection limits read as values and
+    the mean without them (null where all results are limits).
+
+    Both are means of the means per sample time, so that a sample analysed several times
+    counts once. The first aggregation carries all that the second needs.
+    """
+    measured = F.when(~F.col("is_limit"), F.col("value"))
+    per_time = laboratory.body_results(lab).groupBy("body", "parameter", "sampled_at").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if("is_limit").alias("limits"),
+        F.avg("value").alias("value"),
+        F.avg(measured).alias("value_without_limits"),
+    )
+    return per_time.groupBy("body", "parameter", month_start("sampled_at").alias("month")).agg(
+        F.sum("results").alias("results"),
+        F.sum("limits").alias("limits"),
+        F.avg("value").alias("value"),
+        F.avg("value_without_limits").alias("value_without_limits"),
+    )
+
+
+def downstream_profile(lab: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each parameter's yearly mean per station of a water body, beside that of the next
+    station upstream, the river running from the highest station to the lowest.
+
+    Results are reduced to one row per station and year before they meet the elevations;
+    the order along a river then concerns only its stations.
+    """
+    keys = ["body", "parameter", "station_code"]
+    per_time = laboratory.body_results(lab).groupBy(*keys, "sampled_at").agg(F.avg("value").alias("value"))
+    yearly = per_time.groupBy(*keys, F.year("sampled_at").alias("year")).agg(F.avg("value").alias("value"))
+    heights = stations.where(F.col("elevation_m").isNotNull() & ~F.isnan("elevation_m")).select("station_code", "elevation_m")
+    river = Window.partitionBy("body", "parameter", "year").orderBy(F.desc("elevation_m"), "station_code")
+    return yearly.join(heights, "station_code").select(
+        "body",
+        "parameter",
+        "year",
+        "station_code",
+        F.row_number().over(river).alias("position"),
+        "value",
+        F.lag("station_code").over(river).alias("upstream_station"),
+        F.lag("value").over(river).alias("upstream_value"),
+    )
+
+
 # ------------------------------------------------------------------- queries
 
 
@@ -228,3 +275,24 @@ def water_quality_matrix(spark: SparkSession, root: str) -> DataFrame:
 def water_quality_panel(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free monthly matrices of every water body."""
     return body_panel(_lab(spark, root))
+
+
+def lab_results_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed laboratory results, published partitioned by sample year, with unreadable
+    ones sent to a quarantine table."""
+    raw = _lab(spark, root)
+    out = output_dir(spark)
+    typed = laboratory.typed_results(raw).withColumn("year", F.year("sampled_at"))
+    path = publish(typed, out, "lab_results", partition_by=["year"])
+    publish(laboratory.unreadable_results(raw), out, "lab_results_quarantine")
+    return spark.read.parquet(path).select(*laboratory.TYPED_COLUMNS)
+
+
+def detection_limit_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly water quality with and without detection limits."""
+    return limit_effect(_lab(spark, root))
+
+
+def river_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly water quality along each river, station by station downstream."""
+    return downstream_profile(_lab(spark, root), read_table(spark, root, "stations"))

@@ -44,6 +44,11 @@ def _is_valid() -> F.Column:
     return F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("value").isNotNull() & F.col("observed_at").isNotNull()
 
 
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """Every valid feed row, typed, repeats kept."""
+    return typed_readings(raw).where(_is_valid())
+
+
 def one_per_id(df: DataFrame) -> DataFrame:
     """Keep one row per ``reading_id``.
 
@@ -63,8 +68,7 @@ def valid_readings(raw: DataFrame, columns: list[str] | None = None) -> DataFram
     de-duplication shuffle, which then moves only valid rows of the needed
     columns.
     """
-    typed = typed_readings(raw).where(_is_valid())
-    return one_per_id(typed.select(*(columns or TYPED_COLUMNS)))
+    return one_per_id(valid_rows(raw).select(*(columns or TYPED_COLUMNS)))
 
 
 def invalid_readings(raw: DataFrame) -> DataFrame:
@@ -99,6 +103,5 @@ def basin_readings(
     The box and ceiling are applied before de-duplication (copies agree on
     them), so the shuffle moves only rows that survive.
     """
-    typed = typed_readings(raw).where(_is_valid())
-    kept = under_ceiling(in_box(typed, box=box), ceiling=ceiling)
+    kept = under_ceiling(in_box(valid_rows(raw), box=box), ceiling=ceiling)
     return one_per_id(kept.select(*(columns or TYPED_COLUMNS)))

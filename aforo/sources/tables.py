@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Setting that names the folder where published result tables go. When it is
@@ -46,3 +48,13 @@ def materialize(df: DataFrame) -> DataFrame:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         sc.setCheckpointDir(checkpoint_dir(spark) or f"{warehouse}/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a small derived table to the shared folder and read it again. Unlike after
+    a checkpoint, the planner then knows its true size: a join broadcasts it while it is
+    small, so the large side is not shuffled, and shuffles both sides once it is not."""
+    spark = df.sparkSession
+    path = f"{(checkpoint_dir(spark) or output_dir(spark)).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

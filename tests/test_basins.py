@@ -217,3 +217,53 @@ def test_backtest_hides_each_known_month(spark, tables):
         r = got[key]
         assert r["months"] == len(errors)
         assert (r["mae"], r["rmse"]) == pytest.approx((np.mean(np.abs(errors)), np.sqrt(np.mean(np.square(errors)))), rel=1e-6, abs=1e-3)
+
+
+def test_report_compares_with_earlier_years_only(spark, tables, panel):
+    got = collected(spark, tables, "basin_monthly_report", "basin_code", "month", "indicator")
+    assert len(got) == sum(r[c] is not None for rows in panel.values() for r in rows for c in MEASURES)
+    for (basin, month, indicator), r in got.items():
+        then = [
+            p[indicator]
+            for p in panel[basin]
+            if p["month"].month == month.month and p["month"] < month and p[indicator] is not None
+        ]
+        now = round(r["value"], 6)
+        assert r["years"] == len(then) and close(r["normal"], np.mean(then) if then else None)
+        assert (r["higher"], r["lower"]) == (sum(round(v, 6) > now for v in then), sum(round(v, 6) < now for v in then))
+
+
+def test_forecast_errors(spark, tables, panel):
+    """Each method again in plain Python; the regression as least squares with the
+    penalty as extra rows."""
+    samples = collected(spark, tables, "basin_training_windows", "basin_code", "month")
+    want = defaultdict(list)
+    for basin, rows in panel.items():
+        known = [r["level"] for r in rows if r["level"] is not None]
+        if not known:
+            continue
+        low, width = min(known), max(known) - min(known)
+        mine = [(m, s) for (b, m), s in samples.items() if b == basin]
+        train = [s for _, s in mine if s["split"] == "train"]
+        if train:
+            x = np.array([np.append(np.ravel(s["window"]), 1.0) for s in train])
+            penalty = np.eye(x.shape[1])[:-1]
+            y = np.append([s["target"] for s in train], np.zeros(len(penalty)))
+            fit = np.linalg.lstsq(np.vstack([x, penalty]), y, rcond=None)[0]
+        level = {number(r["month"]): r["level"] for r in rows}
+        for month, s in mine:
+            at = number(month) + 1
+            if s["split"] == "train" or level[at] is None:
+                continue
+            want[basin, "last_month"].append(s["window"][-1][1] * width + low - level[at])
+            same = [v for m, v in level.items() if v is not None and m % 12 == at % 12 and m < 2024 * 12]
+            if same:
+                want[basin, "calendar_month"].append(np.mean(same) - level[at])
+            if train:
+                want[basin, "linear"].append(np.append(np.ravel(s["window"]), 1.0) @ fit * width + low - level[at])
+    got = collected(spark, tables, "forecast_baselines", "basin_code", "method")
+    assert got.keys() == want.keys()
+    for key, errors in want.items():
+        r = got[key]
+        assert r["months"] == len(errors)
+        assert (r["mae"], r["rmse"]) == pytest.approx((np.mean(np.abs(errors)), np.sqrt(np.mean(np.square(errors)))), rel=1e-6)

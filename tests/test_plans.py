@@ -54,3 +54,10 @@ def test_scans_read_only_needed_columns(spark, data_dir, name, unread):
     for schema in schemas:
         for c in unread:
             assert f"{c}:" not in schema, f"{name} reads {c}"
+
+
+@pytest.mark.parametrize("name", ["outlier_cap_p99", "high_water_events"])
+def test_readings_meet_their_gauge_without_a_shuffle(spark, data_dir, name):
+    """The one row per gauge is stored first, so the planner sees that it is small."""
+    plan = plan_of(spark, name, os.path.join(data_dir, "sf0.01"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -61,6 +61,11 @@ def test_quarantines(spark, data_dir, folder):
     held = read_published(spark, out, "reservoir_daily_quarantine").count()
     assert typed + held == spark.read.parquet(os.path.join(tables, "reservoir_daily.parquet")).distinct().count()
 
+    typed_ids = [r["result_id"] for r in JOBS["lab_results_ingest"](spark, tables).select("result_id").collect()]
+    held_ids = [r["result_id"] for r in read_published(spark, out, "lab_results_quarantine").collect()]
+    raw = spark.read.parquet(os.path.join(tables, "lab_results.parquet"))
+    assert held_ids and sorted(typed_ids + held_ids) == sorted(r["result_id"] for r in raw.select("result_id").collect())
+
     flat_ids = {r["payload_id"] for r in JOBS["climate_payload_flatten"](spark, tables).select("payload_id").collect()}
     held_ids = {r["payload_id"] for r in read_published(spark, out, "climate_payloads_quarantine").select("payload_id").collect()}
     assert not flat_ids & held_ids

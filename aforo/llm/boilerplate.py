@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.llm.rows import free_name
-from aforo.sources.tables import materialize, read_table
+from aforo.sources.tables import materialize, read_table, stored
 
 SITES = 10
 SKETCH_BITS = 9
@@ -24,10 +24,25 @@ def _lines(text: str) -> Column:
     return F.split(F.col(text), "\n")
 
 
+def _without(lines: Column, drop: Column) -> Column:
+    """The text of ``lines`` less those that ``drop`` names by place and hash.
+
+    Places are taken from each other as sets, so the work grows with the lines,
+    not with their square. The outer transform splits the text only once.
+    """
+
+    def join(lines: Column) -> Column:
+        gone = F.filter(drop, lambda d: F.xxhash64(F.get(lines, d["_at"])) == d["_line"])
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.transform(gone, lambda d: d["_at"]))
+        return F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
+
+    return F.get(F.transform(F.array(lines), join), F.lit(0))
+
+
 def spread_lines(lines: DataFrame, sites: int) -> DataFrame:
     """The hashes of lines on at least ``sites`` sites, each with the least hash
     of the texts that have it (``_keeper``)."""
-    spread = materialize(
+    spread = stored(
         lines.groupBy("_line")
         .agg(F.hll_sketch_agg("_site", F.lit(SKETCH_BITS)).alias("_sites"), F.min("_text").alias("_keeper"))
         .select("_line", "_keeper", F.hll_sketch_estimate("_sites").alias("_about"))
@@ -57,25 +72,22 @@ def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source"
     """
     kept = docs.drop("removed_lines")
     key, drop = free_name(kept, "_text_key"), free_name(kept, "_drop")
-    worded = F.filter(_lines(text), lambda x: F.trim(x) != "")
-    lines = materialize(
-        docs.select(
-            F.xxhash64(text).alias("_text"),
-            F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"),
-            F.explode(F.array_distinct(F.transform(worded, lambda x: F.xxhash64(x)))).alias("_line"),
-        )
+    hashes = F.transform(_lines(text), lambda x: F.when(F.trim(x) != "", F.xxhash64(x)))
+    # Hashed before the lines part, or each line would hash its whole text.
+    whole = docs.select(
+        F.xxhash64(text).alias("_text"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"), hashes.alias("_lines")
     )
+    lines = materialize(whole.select("_text", "_site", F.posexplode("_lines").alias("_at", "_line")).where("_line IS NOT NULL"))
     drops = (
-        lines.select("_text", "_line")
+        lines.select("_text", "_at", "_line")
         .join(spread_lines(lines, sites), "_line")
         .where(F.col("_text") != F.col("_keeper"))
         .groupBy(F.col("_text").alias(key))
-        .agg(F.collect_set("_line").alias(drop))
+        .agg(F.collect_set(F.struct("_at", "_line")).alias(drop))
     )
     joined = kept.withColumn(key, F.xxhash64(text)).join(drops, key, "left")
-    left = F.filter(_lines(text), lambda x: ~F.array_contains(drop, F.xxhash64(x)))
-    cleaned = F.when(F.col(drop).isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
-    removed = F.when(F.col(drop).isNull(), 0).otherwise(F.size(_lines(text)) - F.size(left))
+    cleaned = F.when(F.col(drop).isNull(), F.col(text)).otherwise(_without(_lines(text), F.col(drop)))
+    removed = F.when(F.col(drop).isNull(), 0).otherwise(F.size(drop))
     return joined.select(*[cleaned.alias(c) if c == text else c for c in kept.columns], removed.alias("removed_lines"))
 
 

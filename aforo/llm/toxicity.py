@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -31,10 +32,13 @@ RARE_LENGTH = 7
 # Terms of fewer letters are too close to ordinary words to allow a wrong letter.
 SHORTEST_MISSPELLED = 5
 WINDOW = 8
-QUOTES = frozenset("\"“”„«»‹›‘’")
+# Quotation marks with those that close them.
+CLOSING = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‹": "›", "›": "‹", "‘": "’", "「": "」"}
 # What a term counts for where it is quoted.
 QUOTED = 0.5
-EDGES = ".,;:!?()[]{}<>*_~#\"'“”„«»‹›‘’…"
+EDGES = ".,;:!?¡¿()[]{}<>*_~#/\\|=+-–—\"'“”„«»‹›‘’「」…"
+# What parts the words of a run without blanks.
+PARTS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
 REMEMBERED = 400_000
 RESULT = StructType([StructField("score", DoubleType()), StructField("terms", IntegerType())])
 
@@ -125,13 +129,21 @@ def term_finder(terms: list[str]) -> Callable[[str | None], tuple[list[str], dic
     automaton = TermAutomaton(terms)
     known: dict[str, tuple[int, str, str] | None] = {}
 
+    def look_up(word: str) -> tuple[int, str, str] | None:
+        """The term in a run of letters and signs: in the whole, as signs may
+        stand for letters, or in a part of it."""
+        whole = word.strip(EDGES).lower()
+        parts = {whole, *PARTS.split(whole)} - {""}
+        found = [automaton.spelled(part.ljust(SHORTEST_STEM)) for part in parts]
+        return min(filter(None, found), default=None)
+
     def find(text: str | None) -> tuple[list[str], dict[int, tuple[int, str, str]]]:
         words = (text or "").split()
         needed = set(words)
         if len(known) + len(needed) > REMEMBERED:
             known.clear()
         for word in needed.difference(known):
-            known[word] = automaton.spelled(word.strip(EDGES).lower())
+            known[word] = look_up(word)
         if not any(map(known.__getitem__, needed)):
             return words, {}
         return words, {i: found for i, found in enumerate(map(known.__getitem__, words)) if found}
@@ -139,10 +151,23 @@ def term_finder(terms: list[str]) -> Callable[[str | None], tuple[list[str], dic
     return find
 
 
-def _is_quoted(words: list[str], at: int) -> bool:
-    """Whether a quotation mark opens shortly before the word and one closes shortly after."""
-    before, after = words[max(0, at - WINDOW) : at + 1], words[at : at + WINDOW + 1]
-    return any(w[0] in QUOTES for w in before) and any(w.rstrip(".,;:!?")[-1:] in QUOTES for w in after)
+def quoted_words(words: list[str]) -> bytearray:
+    """For each word 1 if it stands between a quotation mark and the next one
+    that closes it, else 0. A mark that nothing closes quotes nothing."""
+    quoted = bytearray(len(words))
+    opened: dict[str, int] = {}
+    for at, word in enumerate(words):
+        bare = word.strip(".,;:!?¡¿()[]{}*_…")
+        first, last = bare[:1], bare[-1:]
+        # A mark that stands alone closes if it can, else it opens.
+        if first in CLOSING and not (len(bare) == 1 and any(first in marks for marks in opened)):
+            opened[CLOSING[first]] = at
+            if len(bare) == 1:
+                continue
+        for marks in [m for m in opened if last and last in m]:
+            start = opened.pop(marks)
+            quoted[start : at + 1] = b"\1" * (at + 1 - start)
+    return quoted
 
 
 def text_scorer(lexicon: Lexicon) -> Callable[[str | None], tuple[float, int]]:
@@ -156,11 +181,12 @@ def text_scorer(lexicon: Lexicon) -> Callable[[str | None], tuple[float, int]]:
         if not found:
             return lexicon.missed, 0
         weights = {}
+        quoted = quoted_words(words)
         for at, (errors, term, spelling) in found.items():
             # A misspelled term has half the term's own weight.
             weight = lexicon.terms[term] / (2 if errors else 1)
             if weight > 0 and not (errors and spelling in lexicon.ordinary):
-                weights[at] = (term, weight * (QUOTED if _is_quoted(words, at) else 1.0))
+                weights[at] = (term, weight * (QUOTED if quoted[at] else 1.0))
         best = 0.0
         for at in weights:
             near = {}
@@ -210,17 +236,19 @@ def learn_lexicon(
         .orderBy(F.xxhash64("_key"), "_key")
         .limit(rows)
     )
-    words = F.array_distinct(F.split(F.lower(text_of(text)), r"[^\p{L}\p{N}]+"))
+    words = F.array_remove(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+")), "")
     texts = materialize(
-        docs.join(F.broadcast(drawn), F.col(key) == F.col("_key")).select("_toxic", text_of(text).alias("text"))
+        docs.select(F.col(key).alias("_key"), text_of(text).alias("text")).join(F.broadcast(drawn), "_key").drop("_key")
     ).select("_toxic", "text", words.alias("words"))
     rare = F.filter("words", lambda w: F.length(w) >= RARE_LENGTH)
     kind = F.array_min(F.transform(F.when(F.size(rare) >= 10, rare).otherwise(F.col("words")), lambda w: F.xxhash64(w)))
     kinds = texts.groupBy(kind.alias("kind")).agg(F.max("_toxic").alias("_toxic"), F.max_by("words", "_toxic").alias("words"))
-    cuts = F.transform("words", lambda w: F.transform(F.sequence(F.lit(SHORTEST_STEM), F.lit(LONGEST_CUT)), lambda n: F.left(w, n)))
+    # Shorter words count whole: blanks fill them up, which no longer word has.
+    lengths = F.sequence(F.lit(SHORTEST_STEM), F.lit(LONGEST_CUT))
+    filled = F.transform("words", lambda w: F.rpad(w, F.greatest(F.length(w), F.lit(SHORTEST_STEM)), F.lit(" ")))
+    cuts = F.transform(filled, lambda w: F.transform(lengths, lambda n: F.left(w, n)))
     stems = (
         kinds.select("_toxic", F.explode(F.array_distinct(F.flatten(cuts))).alias("stem"))
-        .where(F.length("stem") >= SHORTEST_STEM)
         .groupBy("stem")
         .agg(F.sum("_toxic").alias("toxic"), F.sum(1 - F.col("_toxic")).alias("others"))
         .where(F.col("toxic") + F.col("others") >= FEWEST_TEXTS)

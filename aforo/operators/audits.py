@@ -16,29 +16,33 @@ def null_cells(cols: Sequence[str]) -> Column:
     return total
 
 
+def _row_groups(df: DataFrame) -> DataFrame:
+    """The different rows of ``df`` with their number ``_n``, nulls comparing equal,
+    as grouping by all columns has it and ``count(DISTINCT ...)`` has not.
+
+    Most rows of a table differ, so counting them before they are dealt out would
+    keep a whole input split in a task's memory and join next to none. They are dealt
+    out first; a task then holds one partition's rows."""
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One-row table: rows equal in every column to an earlier row (copies
-    after the first), nulls comparing equal. Grouping by all columns treats
-    nulls as equal, which ``count(DISTINCT ...)`` would not."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    after the first), nulls comparing equal."""
+    return _row_groups(df).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
 def audit_dataset(df: DataFrame) -> DataFrame:
     """One row: ``rows``, ``columns``, ``null_values`` (cells) and
     ``duplicate_rows``."""
     cols = df.columns
-    groups = df.groupBy(*cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_z{i}") for i, c in enumerate(cols)],
-    )
     nulls = F.lit(0).cast("bigint")
-    for i in range(len(cols)):
-        nulls = nulls + F.coalesce(F.sum(F.col(f"_z{i}")), F.lit(0))
-    return groups.agg(
+    for c in cols:
+        nulls = nulls + F.col(c).isNull().cast("bigint")
+    return _row_groups(df).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.lit(len(cols)).cast("int").alias("columns"),
-        nulls.cast("bigint").alias("null_values"),
+        F.coalesce(F.sum(F.col("_n") * nulls), F.lit(0)).cast("bigint").alias("null_values"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
     )
 

@@ -151,6 +151,16 @@ def test_audit_dataset_example(spark):
     assert (r["rows"], r["columns"], r["null_values"], r["duplicate_rows"]) == (2, 2, 2, 1)
 
 
+def test_audit_counts_rows_only_where_equal_ones_meet(spark):
+    df = spark.createDataFrame([(1, None), (None, "x"), (1, None), (None, None), (1, None)], "a int, b string")
+    for audit in (audits.audit_dataset(df), audits.duplicate_rows(df)):
+        assert audit.collect()[0]["duplicate_rows"] == 2
+        plan = audit._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in plan.rpartition("Exchange hashpartitioning")[2]
+    r = audits.audit_dataset(df).collect()[0]
+    assert (r["rows"], r["null_values"]) == (5, 6)
+
+
 def test_null_profile_keeps_zero_columns(spark):
     df = spark.createDataFrame([(1, None, ""), (2, "x", None)], "a int, b string, c string")
     assert [(r["column_name"], r["nulls"]) for r in audits.null_profile(df).collect()] == [("a", 0), ("b", 1), ("c", 1)]

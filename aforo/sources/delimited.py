@@ -93,10 +93,10 @@ def read_headed_csv(
 RECORD = r'\{[^{}"]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^{}"]*+)*+\}'
 
 
-def _pages(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+def _pages(spark: SparkSession, path: str, types: dict[str, str], by_line: bool) -> DataFrame:
     """Each page's path and text, with its records as text fields: null where the page
     is no JSON array."""
-    pages = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    pages = spark.read.option("recursiveFileLookup", True).text(path, wholetext=not by_line)
     records = F.from_json("value", f"array<{_record(types)}>")
     return pages.select(F.col("_metadata.file_path").alias("path"), "value", records.alias("records"))
 
@@ -105,21 +105,26 @@ def _record(types: dict[str, str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: string" for name in types) + ">"
 
 
-def read_record_pages(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+def read_record_pages(spark: SparkSession, path: str, types: dict[str, str], by_line: bool = False) -> DataFrame:
     """JSON files under ``path``, each one array of flat records (a page of a
     feed), as the named columns of ``types``; a field absent from a record
     is null. Values are read as text first, so a record whose field has an
     unexpected type does not blank the whole record. Of a damaged page every
-    whole record is read; ``read_damaged_pages`` has the rest."""
+    whole record is read; ``read_damaged_pages`` has the rest.
+
+    With ``by_line`` every line of a file is a page of its own. A long feed is best
+    landed so: a file for each page costs more to open than to read, and large files
+    are split among tasks."""
     saved = F.transform(F.regexp_extract_all("value", F.lit(RECORD), F.lit(0)), lambda r: F.from_json(r, _record(types)))
-    raw = _pages(spark, path, types).select(F.inline(F.coalesce("records", saved)))
+    raw = _pages(spark, path, types, by_line).select(F.inline(F.coalesce("records", saved)))
     return _typed(raw, types)
 
 
-def read_damaged_pages(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+def read_damaged_pages(spark: SparkSession, path: str, types: dict[str, str], by_line: bool = False) -> DataFrame:
     """The pages under ``path`` that are no JSON array: ``path``, the number of whole
-    ``records`` read from it, and the text that is ``left``. Empty files are no damage."""
-    damaged = _pages(spark, path, types).where(F.col("records").isNull() & F.col("value").rlike(r"\S"))
+    ``records`` read from it, and the text that is ``left``. Empty files and, with
+    ``by_line``, empty lines are no damage."""
+    damaged = _pages(spark, path, types, by_line).where(F.col("records").isNull() & F.col("value").rlike(r"\S"))
     return damaged.select(
         "path",
         F.regexp_count("value", F.lit(RECORD)).alias("records"),

@@ -49,3 +49,14 @@ def test_whole_records_of_damaged_pages_are_kept(spark, tmp_folder):
     damaged = {os.path.basename(r["path"]): r for r in read_damaged_pages(spark, tmp_folder, types).collect()}
     assert {name: r["records"] for name, r in damaged.items()} == whole
     assert "###" in damaged["noise.json"]["left"] and "E0" not in damaged["noise.json"]["left"]
+
+
+def test_every_line_may_be_a_page(spark, tmp_folder):
+    # Made-up records; the second page is cut off inside its last one.
+    pages = [json.dumps([{"code": f"{page}-{i}", "note": "a\nb [{"} for i in range(3)]) for page in "abc"]
+    write(tmp_folder, "log.json", "\n".join([pages[0], pages[1][:-9], "", pages[2]]) + "\n")
+    types = {"code": "string", "note": "string"}
+    got = sorted(tuple(r) for r in read_record_pages(spark, tmp_folder, types, by_line=True).collect())
+    assert got == [(f"{page}-{i}", "a\nb [{") for page in "abc" for i in range(3) if (page, i) != ("b", 2)]
+    damaged = read_damaged_pages(spark, tmp_folder, types, by_line=True).collect()
+    assert [(os.path.basename(r["path"]), r["records"]) for r in damaged] == [("log.json", 2)]

@@ -25,6 +25,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -177,9 +179,9 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def plain_word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
+def plain_word_encoder(tokenizer: str, width: int = 4) -> Callable[[list[str]], list[bytes]]:
     """A function from words of Latin and Cyrillic letters, digits and marks
-    (``PLAIN``) to their ids, as packed little-endian 32-bit numbers.
+    (``PLAIN``) to their ids, as packed little-endian numbers of ``width`` bytes.
 
     It merges by the ranks of the tokenizer's own merges, in one call for all
     words. The mark of a word's end is a zero byte, whose merges come first.
@@ -199,7 +201,7 @@ def plain_word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
 
     ranks = {raw(token): rank for rank, token in enumerate(tokens)}
     encoding = tiktoken.Encoding("words", pat_str=r"[^\x00\n]+\x00|\n", mergeable_ranks=ranks, special_tokens={})
-    ids = np.array([vocabulary[token] for token in tokens], dtype="<u4")
+    ids = np.array([vocabulary[token] for token in tokens], dtype=f"<u{width}")
     between = ranks[b"\n"]
 
     def encode(words: list[str]) -> list[bytes]:
@@ -207,56 +209,72 @@ def plain_word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
         found = encoding.encode_to_numpy(marked)
         stops = np.flatnonzero(found == between)
         packed = ids[found].tobytes()
-        starts = [0, *((stops + 1) * 4).tolist()]
-        return [packed[a:b] for a, b in zip(starts, [*(stops * 4).tolist(), len(packed)], strict=True)]
+        starts = [0, *((stops + 1) * width).tolist()]
+        return [packed[a:b] for a, b in zip(starts, [*(stops * width).tolist(), len(packed)], strict=True)]
 
     return encode
 
 
-def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
+def word_encoder(tokenizer: str, width: int = 4) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids and the end mark, as packed
-    little-endian 32-bit numbers, for a tokenizer that lowers letters, drops white
-    space and merges nothing across it."""
+    little-endian numbers of ``width`` bytes, for a tokenizer that lowers letters,
+    drops white space and merges nothing across it.
+
+    Each different word of the texts is looked up once; Arrow splits the texts and
+    puts the words' ids in their places.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     merger = Tokenizer.from_str(tokenizer)
     merger.encode_special_tokens = True
-    encode_plain = plain_word_encoder(tokenizer)
+    encode_plain = plain_word_encoder(tokenizer, width)
     words: dict[str, bytes] = {}
-    end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+    end = END_OF_DOCUMENT.to_bytes(width, "little")
 
     def merge(pieces: list[str]) -> Iterator[bytes]:
         found = merger.encode_batch_fast(pieces, add_special_tokens=False)
-        return (np.array(e.ids, dtype="<u4").tobytes() for e in found)
+        return (np.array(e.ids, dtype=f"<u{width}").tobytes() for e in found)
 
-    def encode(texts: list[str]) -> list[bytes]:
-        # str.split() also splits at some separators that are no white space to the tokenizer.
-        split = [[] if SEPARATORS.search(text) else text.split() for text in texts]
-        needed = set().union(*split)
-        if len(words) + len(needed) > REMEMBERED:
-            words.clear()
-        new = needed.difference(words)
+    def ids_of(needed: list[str]) -> list[bytes]:
+        known = list(map(words.get, needed))
+        new = [word for word, ids in zip(needed, known, strict=True) if ids is None]
+        if not new:
+            return known
         plain = PLAIN.findall("\n".join(new))
-        if plain:
-            words.update(zip(plain, encode_plain(plain), strict=True))
-        others = list(new.difference(plain)) if len(plain) < len(new) else []
-        words.update(zip(others, merge(others), strict=True))
-        return [
-            b"".join(map(words.__getitem__, pieces) if pieces or not text else merge([text])) + end
-            for text, pieces in zip(texts, split, strict=True)
-        ]
+        found = dict(zip(plain, encode_plain(plain), strict=True)) if plain else {}
+        others = [word for word in new if word not in found] if len(plain) < len(new) else []
+        found.update(zip(others, merge(others), strict=True))
+        if len(words) + len(found) > REMEMBERED:
+            words.clear()
+        words.update(found)
+        return [found[word] if ids is None else ids for word, ids in zip(needed, known, strict=True)]
+
+    def encode(texts: list[str]) -> list[bytes]:
+        # Arrow also splits at some separators that are no white space to the tokenizer.
+        whole = {i for i, text in enumerate(texts) if SEPARATORS.search(text)}
+        split = pc.utf8_split_whitespace(pa.array(["" if i in whole else t for i, t in enumerate(texts)], pa.large_string()))
+        coded = split.values.dictionary_encode()
+        ids = pa.array(ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        placed = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices))
+        joined = pc.binary_join(placed, pa.scalar(b"", pa.large_binary())).to_pylist()
+        for i in whole:
+            joined[i] = next(merge([texts[i]]))
+        return [found + end for found in joined]
 
     return encode
 
 
 def id_bytes(tokenizer_file: str) -> int:
-    """The bytes that every id of the tokenizer fits in: 2 or 4."""
+    """The bytes that every id of the tokenizer is carried in: 2 or, where some are no
+    single UTF-16 character, 4."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        return 2 if max(json.load(file)["model"]["vocab"].values()) < 1 << 16 else 4
+        return 2 if max(json.load(file)["model"]["vocab"].values()) < 0xD800 else 4
 
 
 def widen_ids(ids: str) -> Column:
-    """Packed 16-bit numbers as packed 32-bit numbers: two zero bytes follow each."""
-    return F.unhex(F.regexp_replace(F.hex(ids), "(?<id>.{4})", "${id}0000"))
+    """Packed 16-bit numbers as packed 32-bit numbers: two zero bytes follow each.
+    They are read as UTF-16 characters and joined with the zero character."""
+    characters = F.split(F.decode(ids, "UTF-16LE"), "")
+    return F.rpad(F.encode(F.array_join(characters, "\0"), "UTF-16LE"), 2 * F.octet_length(ids), F.lit(b"\0"))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str = "text", width: int = 4) -> DataFrame:
@@ -271,13 +289,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, text: str =
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
 
-    def build() -> Callable[[list[str]], list[bytes]]:
-        encode = word_encoder(shared.value)
-        if width == 4:
-            return encode
-        return lambda texts: [np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes() for ids in encode(texts)]
-
-    encode = per_task(build, "binary", TEXTS)
+    encode = per_task(lambda: word_encoder(shared.value, width), "binary", TEXTS)
     encoded = docs.select(*kept, encode(text_of(text)).alias("ids"))
     tokens = (F.octet_length("ids") / width).cast("int")
     cut = encoded.select(*kept, "ids", F.explode(F.sequence(F.lit(0), F.floor((tokens - 1) / longest))).alias("piece"))

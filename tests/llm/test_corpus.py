@@ -61,6 +61,14 @@ def test_decoding_gives_the_text_back(odd, ranks_file):
     assert len(rows) == len(ODD) and all(bytes(r["decoded"]).decode() == (r["text"] or "") for r in rows)
 
 
+def test_narrow_ids_are_the_wide_ones(words_file):
+    tokenizer = open(words_file, encoding="utf-8").read()
+    texts = ["", " \n", "one  two\tone", "a\x1cb c", "\u4e2d\u6587 \u00e9t\u00e9", "</s> one"]
+    narrow, wide = (packing.word_encoder(tokenizer, width)(texts) for width in (2, 4))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in narrow] == [np.frombuffer(ids, "<u4").tolist() for ids in wide]
+    assert packing.id_bytes(words_file) == 2
+
+
 def test_word_encoder_is_what_the_tokenizer_gives(words_file):
     known = Tokenizer.from_file(words_file)
     known.encode_special_tokens = True
